@@ -137,9 +137,9 @@ def write_dataset(
     for name in ("customer", "product", "orders", "order_item"):
         built[name].write.mode("overwrite").parquet(f"{target}/{name}")
     specs = {s.name: s for s in MODEL_TABLES}
-    stored = {name: spark.read.schema(specs[name].schema).parquet(f"{target}/{name}") for name in built}
+    stored = {name: spark.read.schema(specs[name].read_schema).parquet(f"{target}/{name}") for name in built}
     generate_payments(stored["orders"], n_orders * 8 // 10, seed).write.mode("overwrite").parquet(f"{target}/payment")
-    stored["payment"] = spark.read.schema(PAYMENT.schema).parquet(f"{target}/payment")
+    stored["payment"] = spark.read.schema(PAYMENT.read_schema).parquet(f"{target}/payment")
 
     as_extracts = {
         "shopper": stored["customer"],

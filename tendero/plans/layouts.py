@@ -291,7 +291,7 @@ def run_build_dated_orders(spark: SparkSession, folder: str) -> DataFrame:
     out = work_dir(spark, "dated_orders")
     dated = dated_orders(Extracts(spark, folder).purchase_order)
     dated.write.mode("overwrite").parquet(f"{out}/orders_dated")
-    stored = spark.read.schema(DATED_ORDERS.schema).parquet(f"{out}/orders_dated")
+    stored = spark.read.schema(DATED_ORDERS.read_schema).parquet(f"{out}/orders_dated")
     dated_order_key_violations(stored).write.mode("overwrite").parquet(f"{out}/key_violations")
     return stored
 
@@ -300,13 +300,13 @@ def run_build_dated_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     out = work_dir(spark, "dated_lines")
     x = Extracts(spark, folder)
     dated_order_lines(x.order_line, x.purchase_order).write.mode("overwrite").parquet(f"{out}/order_item_dated")
-    return spark.read.schema(DATED_ORDER_ITEM.schema).parquet(f"{out}/order_item_dated")
+    return spark.read.schema(DATED_ORDER_ITEM.read_schema).parquet(f"{out}/order_item_dated")
 
 
 def run_write_orders_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     out = work_dir(spark, "orders_partitioned")
     write_range_partitioned(dated_orders(Extracts(spark, folder).purchase_order), out)
-    return spark.read.schema(_with_period(DATED_ORDERS.schema)).parquet(out)
+    return spark.read.schema(_with_period(DATED_ORDERS.read_schema)).parquet(out)
 
 
 WRITE_ORDERS_PARTITIONED_SQL = """
@@ -323,7 +323,7 @@ FROM (SELECT order_id, customer_id, (order_date AT TIME ZONE 'UTC')::DATE AS ord
 def run_write_lines_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     out = work_dir(spark, "lines_partitioned")
     write_range_partitioned(Extracts(spark, folder).order_line_dated, out)
-    return spark.read.schema(_with_period(DATED_ORDER_ITEM.schema)).parquet(out)
+    return spark.read.schema(_with_period(DATED_ORDER_ITEM.read_schema)).parquet(out)
 
 
 WRITE_LINES_PARTITIONED_SQL = """
@@ -341,7 +341,7 @@ def run_read_orders_in_range(
 ) -> DataFrame:
     out = work_dir(spark, "orders_partitioned")
     write_range_partitioned(dated_orders(Extracts(spark, folder).purchase_order), out)
-    return read_date_range(spark, out, DATED_ORDERS.schema, start, end)
+    return read_date_range(spark, out, DATED_ORDERS.read_schema, start, end)
 
 
 READ_ORDERS_IN_RANGE_SQL = f"""
@@ -359,27 +359,27 @@ def _clustered_job(spark, folder, name, extract, writer, schema):
 def run_write_orders_sorted_by_date(spark: SparkSession, folder: str) -> DataFrame:
     from tendero.sources.tables import ORDERS
 
-    return _clustered_job(spark, folder, "orders_by_date", "purchase_order", write_orders_sorted_by_date, ORDERS.schema)
+    return _clustered_job(spark, folder, "orders_by_date", "purchase_order", write_orders_sorted_by_date, ORDERS.read_schema)
 
 
 def run_write_lines_sorted_by_product(spark: SparkSession, folder: str) -> DataFrame:
     from tendero.sources.tables import ORDER_ITEM
 
-    return _clustered_job(spark, folder, "lines_by_product", "order_line", write_lines_sorted_by_product, ORDER_ITEM.schema)
+    return _clustered_job(spark, folder, "lines_by_product", "order_line", write_lines_sorted_by_product, ORDER_ITEM.read_schema)
 
 
 def run_write_orders_by_customer_recent(spark: SparkSession, folder: str) -> DataFrame:
     from tendero.sources.tables import ORDERS
 
     return _clustered_job(
-        spark, folder, "orders_by_customer", "purchase_order", write_orders_by_customer_recent, ORDERS.schema
+        spark, folder, "orders_by_customer", "purchase_order", write_orders_by_customer_recent, ORDERS.read_schema
     )
 
 
 def run_write_payments_by_status(spark: SparkSession, folder: str) -> DataFrame:
     from tendero.sources.tables import PAYMENT
 
-    return _clustered_job(spark, folder, "payments_by_status", "order_payment", write_payments_by_status, PAYMENT.schema)
+    return _clustered_job(spark, folder, "payments_by_status", "order_payment", write_payments_by_status, PAYMENT.read_schema)
 
 
 COVERING_SCHEMA = T.StructType(

@@ -42,6 +42,11 @@ class TableSpec:
             [T.StructField(c, t, c not in self.required) for c, t in self.columns]
         )
 
+    @property
+    def read_schema(self) -> T.StructType:
+        """The schema for reading stored files, where any column may hold nulls."""
+        return T.StructType([T.StructField(c, t, True) for c, t in self.columns])
+
     @property
     def names(self) -> list[str]:
         return [c for c, _ in self.columns]
@@ -175,7 +180,7 @@ EXTRACT_OF = {spec.name: name for name, spec in EXTRACTS.items()}
 
 def read_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """Scan a Parquet table with its declared schema."""
-    return spark.read.schema(spec.schema).parquet(path)
+    return spark.read.schema(spec.read_schema).parquet(path)
 
 
 def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
