@@ -415,3 +415,54 @@ def run_bucketed_order_payment_join(spark: SparkSession, folder: str, n: int = 8
     write_bucketed(x.purchase_order, orders_table, "order_id", n, f"{out}/orders")
     write_bucketed(x.order_payment, payments_table, "order_id", n, f"{out}/payments")
     return bucketed_order_payment_join(spark, orders_table, payments_table)
+
+
+# --- refresh after a load ---------------------------------------------------
+
+def refresh_layouts(spark: SparkSession, x: Extracts, target: str, buckets: int = 8) -> DataFrame:
+    """Rebuild every derived layout from the current tables into ``target``.
+
+    Layouts go stale with each load, unlike indexes, so all of them are
+    rebuilt together: sorted and narrow copies, the category subset, the
+    bucketed pair, the trigram postings and the range partitions. Returns
+    (layout, path, rows) as read back from what was written.
+    """
+    from tendero.operators.trigrams import write_postings
+    from tendero.plans.search import email_trigrams, product_name_trigrams
+
+    ensure_settings(spark)
+    tag = uuid.uuid4().hex[:10]
+    built: list[tuple[str, str]] = []
+
+    jobs = [
+        ("orders_sorted_by_date", lambda p: write_orders_sorted_by_date(x.purchase_order, p)),
+        ("lines_sorted_by_product", lambda p: write_lines_sorted_by_product(x.order_line, p)),
+        ("orders_by_customer_recent", lambda p: write_orders_by_customer_recent(x.purchase_order, p)),
+        ("payments_by_status", lambda p: write_payments_by_status(x.order_payment, p)),
+        ("lines_covering_product", lambda p: write_lines_covering_product(x.order_line, p)),
+        ("category_product_ids", lambda p: write_category_product_ids(x.catalog_product, p)),
+        ("email_trigrams", lambda p: write_postings(email_trigrams(x.shopper), p, "customer_id")),
+        ("product_name_trigrams", lambda p: write_postings(product_name_trigrams(x.catalog_product), p, "product_id")),
+        ("orders_partitioned", lambda p: write_range_partitioned(dated_orders(x.purchase_order), p)),
+        ("lines_partitioned", lambda p: write_range_partitioned(x.order_line_dated, p)),
+    ]
+    for name, job in jobs:
+        path = f"{target}/{name}"
+        job(path)
+        built.append((name, path))
+    for name, df in (("orders_bucketed", x.purchase_order), ("payments_bucketed", x.order_payment)):
+        path = f"{target}/{name}"
+        write_bucketed(df, f"{name}_{tag}", "order_id", buckets, path)
+        built.append((name, path))
+    rows = [(name, path, spark.read.parquet(path).count()) for name, path in built]
+    return spark.createDataFrame(rows, "layout string, path string, rows bigint")
+
+
+def run_refresh_layouts_after_load(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh_layouts(spark, Extracts(spark, folder), work_dir(spark, "layouts"))
+
+
+# A clustered copy holds exactly the distinct rows of its source.
+ORDERS_COPY_SQL = "SELECT DISTINCT * FROM purchase_order"
+LINES_COPY_SQL = "SELECT DISTINCT * FROM order_line"
+PAYMENTS_COPY_SQL = "SELECT DISTINCT * FROM order_payment"

@@ -129,3 +129,12 @@ def test_trigram_search_equals_scan_for_many_needles(spark, small):
         assert got == want
 
     check()
+
+
+def test_refresh_rebuilds_every_layout(spark, small):
+    got = {r.layout: r.rows for r in L.run_refresh_layouts_after_load(spark, small).collect()}
+    x = Extracts(spark, small)
+    assert got["orders_sorted_by_date"] == x.purchase_order.distinct().count()
+    assert got["lines_partitioned"] == x.order_line_dated.count()
+    assert got["payments_bucketed"] == x.order_payment.distinct().count()
+    assert len(got) == 12
