@@ -1,12 +1,14 @@
 """Connected components of a graph given as an edge table.
 
 Labels start as the vertex id and repeatedly take the smallest label among a
-vertex and its neighbours; after as many rounds as the longest shortest path
-every vertex holds the smallest id of its component. Each round is a join
-and a grouped minimum (partial minima before the shuffle), checkpointed to
-the shared checkpoint folder so lineage stays short and a lost executor only
-repeats one round. Labels only decrease, so an unchanged label sum means the
-labels have settled.
+vertex and its neighbours. After each such step every vertex also takes its
+label's own label (pointer jumping), which shortens long chains to a number
+of rounds near the logarithm of their length rather than their length. Each
+round is two joins and grouped minima (partial minima before the shuffle),
+checkpointed to the shared checkpoint folder so lineage stays short and a
+lost executor only repeats one round. Labels only decrease, so an unchanged
+label sum means the labels have settled; the sum is taken as a 38-digit
+decimal so that 64-bit ids cannot overflow it.
 """
 
 from __future__ import annotations
@@ -35,17 +37,28 @@ def star_edges(members: DataFrame, key_cols: list[str], id_col: str) -> DataFram
     )
 
 
+def _label_sum(labels: DataFrame):
+    return labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame, id_col: str = "id", max_rounds: int = 100) -> DataFrame:
     """(id, component) where component is the smallest id connected to ``id``."""
     checkpoint_root(vertices.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.distinct().checkpoint(eager=True)
     labels = vertices.select(F.col(id_col).alias("v"), F.col(id_col).alias("label")).distinct().checkpoint(eager=True)
-    total = labels.agg(F.sum("label")).first()[0]
+    total = _label_sum(labels)
     for _ in range(max_rounds):
         offered = both.join(labels, both.src == labels.v).select(F.col("dst").alias("v"), "label")
-        labels_next = labels.unionByName(offered).groupBy("v").agg(F.min("label").alias("label")).checkpoint(eager=True)
-        new_total = labels_next.agg(F.sum("label")).first()[0]
+        stepped = labels.unionByName(offered).groupBy("v").agg(F.min("label").alias("label"))
+        # A label is a vertex of the same component, so its own label may be taken too.
+        parent = stepped.select(F.col("v").alias("p"), F.col("label").alias("p_label"))
+        labels_next = (
+            stepped.join(parent, stepped.label == parent.p, "left")
+            .select("v", F.least("label", F.coalesce("p_label", "label")).alias("label"))
+            .checkpoint(eager=True)
+        )
+        new_total = _label_sum(labels_next)
         labels = labels_next
         if new_total == total:
             break

@@ -60,3 +60,18 @@ def test_chain_of_links(spark):
     df = spark.createDataFrame(rows, "customer_id bigint, name string, email string, city string, created_at timestamp")
     got = {r.customer_id: (r.group_id, r.group_size) for r in I.account_identity_components(df).collect()}
     assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3), 4: (4, 1)}
+
+
+def test_long_chain_with_large_ids(spark):
+    from tendero.operators.components import connected_components
+
+    # A path of 300 vertices whose ids are near the top of the 64-bit range,
+    # listed out of order, plus one isolated vertex: labels must settle well
+    # within the round limit and their sum must not overflow.
+    base = 2**62
+    ids = [base + 7 * i for i in range(300)]
+    shuffled = ids[::2] + ids[1::2]
+    edges = spark.createDataFrame([(shuffled[i], shuffled[i + 1]) for i in range(len(shuffled) - 1)], "src bigint, dst bigint")
+    vertices = spark.createDataFrame([(i,) for i in ids + [5]], "id bigint")
+    got = {r.id: r.component for r in connected_components(vertices, edges, "id", max_rounds=20).collect()}
+    assert got == {**{i: base for i in ids}, 5: 5}
