@@ -342,12 +342,60 @@ WHERE product_id NOT IN (SELECT product_id FROM order_line)
 """
 
 
-def frequently_bought_together(order_line: DataFrame, min_orders: int = 20) -> DataFrame:
+def basket_pairs(baskets: DataFrame, chunk_size: int = 256) -> DataFrame:
+    """(order_id, product_a, product_b) for every pair a < b of products in one basket.
+
+    Every basket's pairs are needed for exact counts, but a basket's pairs grow
+    with the square of its size, so one very large basket must not form them
+    all in one task. Products of a basket with more than ``chunk_size`` rows are
+    spread by hash over ceil(size / chunk_size) chunks; each row is offered to
+    every (chunk, chunk) cell it takes part in, and the cells are joined as
+    separate keys, so a cell holds about ``chunk_size`` rows a side and the
+    cells of one basket run in different tasks. Ordinary baskets have one
+    chunk; they are not copied and pair on the order id alone.
+    """
+    sizes = baskets.groupBy("order_id").agg(F.count(F.lit(1)).alias("__size"))
+    large = sizes.where(F.col("__size") > F.lit(chunk_size))
+    ordinary = baskets.join(large, "order_id", "left_anti")
+    a = ordinary.select("order_id", F.col("product_id").alias("product_a"))
+    b = ordinary.select("order_id", F.col("product_id").alias("product_b"))
+    small_pairs = a.join(b, "order_id")
+
+    chunks = F.ceil(F.col("__size") / F.lit(chunk_size)).cast("int")
+    placed = baskets.join(large, "order_id").select(
+        "order_id",
+        "product_id",
+        chunks.alias("__chunks"),
+        F.pmod(F.xxhash64("order_id", "product_id"), chunks).cast("int").alias("__chunk"),
+    )
+    others = F.sequence(F.lit(0), F.col("__chunks") - F.lit(1))
+    left = placed.select(
+        "order_id",
+        F.col("product_id").alias("product_a"),
+        F.col("__chunk").alias("__ca"),
+        F.explode(others).alias("__cb"),
+    )
+    right = placed.select(
+        "order_id",
+        F.col("product_id").alias("product_b"),
+        F.explode(others).alias("__ca"),
+        F.col("__chunk").alias("__cb"),
+    )
+    large_pairs = left.join(right, ["order_id", "__ca", "__cb"]).select("order_id", "product_a", "product_b")
+    return (
+        small_pairs.unionByName(large_pairs)
+        .where(F.col("product_a") < F.col("product_b"))
+        .select("order_id", "product_a", "product_b")
+    )
+
+
+def frequently_bought_together(order_line: DataFrame, min_orders: int = 20, chunk_size: int = 256) -> DataFrame:
     """Product pairs bought together in at least ``min_orders`` orders.
 
     A pair can only be frequent if both products are, so baskets are first cut
     to products held by at least ``min_orders`` baskets; pairs are then formed
-    inside each (bounded) basket and counted with map-side partial sums.
+    inside each basket (see ``basket_pairs``) and counted with map-side
+    partial sums.
     """
     baskets = order_line.select("order_id", "product_id").distinct()
     item_orders = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
@@ -355,11 +403,8 @@ def frequently_bought_together(order_line: DataFrame, min_orders: int = 20) -> D
     n_baskets = baskets.select("order_id").distinct().count()
     frequent = item_orders.where(F.col("n") >= F.lit(min_orders)).select("product_id")
     kept = baskets.join(frequent, "product_id", "left_semi")
-    a = kept.select("order_id", F.col("product_id").alias("product_a"))
-    b = kept.select("order_id", F.col("product_id").alias("product_b"))
     pairs = (
-        a.join(b, "order_id")
-        .where(F.col("product_a") < F.col("product_b"))
+        basket_pairs(kept, chunk_size)
         .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("orders"))
         .where(F.col("orders") >= F.lit(min_orders))

@@ -32,3 +32,20 @@ def test_frequent_pairs_with_low_threshold(spark, small):
     sql = R.FREQUENTLY_BOUGHT_TOGETHER_SQL.replace(">= 20", ">= 2")
     assert got.count() > 0
     assert_same_rows(rows_of_spark(got), rows_of_sql(duck(small), sql))
+
+
+def test_large_baskets_are_split_without_changing_pairs(spark):
+    from collections import Counter
+    from itertools import combinations
+
+    # Made-up baskets: one of 60 products, one of 25, small ones and repeated
+    # lines; a chunk size of 7 forces the large baskets into many cells.
+    rows = [(1, p) for p in range(100, 160)] + [(2, p) for p in range(140, 165)]
+    rows += [(3, 100), (3, 101), (3, 101), (4, 150), (5, 150), (5, 151), (5, 152)]
+    df = spark.createDataFrame(rows, "order_id bigint, product_id bigint")
+    got = Counter((r.product_a, r.product_b) for r in R.basket_pairs(df.distinct(), chunk_size=7).collect())
+    baskets = {}
+    for o, p in set(rows):
+        baskets.setdefault(o, set()).add(p)
+    want = Counter(pair for items in baskets.values() for pair in combinations(sorted(items), 2))
+    assert got == want
