@@ -256,10 +256,16 @@ CATEGORY_PRODUCT_IDS_SQL = "SELECT DISTINCT product_id FROM catalog_product WHER
 # --- bucketed copies -------------------------------------------------------
 
 def write_bucketed(df: DataFrame, table: str, key: str, n: int, path: str) -> None:
-    """Save distinct rows as an external table hashed into ``n`` buckets on ``key``."""
+    """Save distinct rows as an external table hashed into ``n`` buckets on ``key``.
+
+    Rows are hash-partitioned on ``key`` into ``n`` partitions first, so each
+    task writes exactly one bucket file and the distinct runs on that same
+    partitioning without a second shuffle.
+    """
     ensure_settings(df.sparkSession)
     (
-        df.distinct()
+        df.repartition(n, key)
+        .distinct()
         .write.mode("overwrite")
         .bucketBy(n, key)
         .sortBy(key)

@@ -138,3 +138,16 @@ def test_refresh_rebuilds_every_layout(spark, small):
     assert got["lines_partitioned"] == x.order_line_dated.count()
     assert got["payments_bucketed"] == x.order_payment.distinct().count()
     assert len(got) == 12
+
+
+def test_bucketed_write_has_one_file_per_bucket(spark, small, tmp_path):
+    import os
+
+    from tendero.sources.tables import Extracts
+
+    orders = Extracts(spark, small).purchase_order.repartition(6)
+    path = str(tmp_path / "orders_bucketed")
+    L.write_bucketed(orders, "orders_bucket_files", "order_id", 4, path)
+    files = [f for f in os.listdir(path) if f.endswith(".parquet")]
+    assert len(files) <= 4
+    assert spark.table("orders_bucket_files").count() == orders.distinct().count()
