@@ -264,6 +264,52 @@ GROUP BY a.cs, a.months_since, sz.cohort_size
 """
 
 
+def repeat_purchase_rate(orders: DataFrame, horizons_days: tuple[int, ...] = (30, 90, 365)) -> DataFrame:
+    """Per UTC month of customers' first orders: how many order again within each horizon.
+
+    A customer's first and second orders are the two earliest distinct orders
+    by (order time, order id). A customer repeats within ``d`` days when the
+    second order exists and comes at most ``d`` days after the first. Only the
+    two earliest orders of each customer are kept, and Spark applies that limit
+    inside each partition before the shuffle, so a customer with a very large
+    share of the orders still sends at most two rows per partition.
+    """
+    o = orders.where(F.col("customer_id").isNotNull()).select("customer_id", "order_id", "order_date").distinct()
+    w = Window.partitionBy("customer_id").orderBy(F.asc("order_date"), F.asc("order_id"))
+    firsts = o.withColumn("n", F.row_number().over(w)).where(F.col("n") <= F.lit(2))
+    per_customer = firsts.groupBy("customer_id").agg(
+        F.min(F.when(F.col("n") == 1, F.col("order_date"))).alias("first_order"),
+        F.min(F.when(F.col("n") == 2, F.col("order_date"))).alias("second_order"),
+    )
+    gap = F.unix_micros("second_order") - F.unix_micros("first_order")
+    counts = [
+        F.count_if(F.col("second_order").isNotNull() & (gap <= F.lit(d * MICROS_PER_DAY))).alias(f"repeat_{d}d")
+        for d in horizons_days
+    ]
+    grouped = per_customer.groupBy(utc_month("first_order").alias("cohort")).agg(
+        F.count(F.lit(1)).alias("customers"), *counts
+    )
+    rates = [(F.col(f"repeat_{d}d") / F.col("customers")).cast("double").alias(f"rate_{d}d") for d in horizons_days]
+    return grouped.select("cohort", "customers", *[f"repeat_{d}d" for d in horizons_days], *rates)
+
+
+REPEAT_PURCHASE_RATE_SQL = f"""
+WITH o AS (SELECT DISTINCT customer_id, order_id, order_date FROM purchase_order WHERE customer_id IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY order_date, order_id) AS n FROM o),
+c AS (SELECT customer_id, min(order_date) FILTER (WHERE n = 1) AS f, min(order_date) FILTER (WHERE n = 2) AS s
+      FROM r GROUP BY customer_id),
+g AS (SELECT strftime(f AT TIME ZONE 'UTC', '%Y-%m') AS cohort, count(*)::BIGINT AS customers,
+             count_if(s IS NOT NULL AND epoch_us(s) - epoch_us(f) <= 30 * {MICROS_PER_DAY})::BIGINT AS repeat_30d,
+             count_if(s IS NOT NULL AND epoch_us(s) - epoch_us(f) <= 90 * {MICROS_PER_DAY})::BIGINT AS repeat_90d,
+             count_if(s IS NOT NULL AND epoch_us(s) - epoch_us(f) <= 365 * {MICROS_PER_DAY})::BIGINT AS repeat_365d
+      FROM c GROUP BY 1)
+SELECT cohort, customers, repeat_30d, repeat_90d, repeat_365d,
+       (repeat_30d / customers)::DOUBLE AS rate_30d, (repeat_90d / customers)::DOUBLE AS rate_90d,
+       (repeat_365d / customers)::DOUBLE AS rate_365d
+FROM g
+"""
+
+
 # --- payments --------------------------------------------------------------
 
 def payment_method_mix_by_month(payment: DataFrame) -> DataFrame:
@@ -522,6 +568,10 @@ def run_signup_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return signup_cohort_retention(x.shopper, x.purchase_order)
 
 
+def run_repeat_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return repeat_purchase_rate(Extracts(spark, folder).purchase_order)
+
+
 def run_payment_method_mix_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return payment_method_mix_by_month(Extracts(spark, folder).order_payment)
 

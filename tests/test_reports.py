@@ -11,6 +11,7 @@ CASES = [
     ("customer_rfm_segments", R.run_customer_rfm_segments, R.CUSTOMER_RFM_SEGMENTS_SQL),
     ("signup_cohort_retention", R.run_signup_cohort_retention, R.SIGNUP_COHORT_RETENTION_SQL),
     ("payment_method_mix_by_month", R.run_payment_method_mix_by_month, R.PAYMENT_METHOD_MIX_BY_MONTH_SQL),
+    ("repeat_purchase_rate", R.run_repeat_purchase_rate, R.REPEAT_PURCHASE_RATE_SQL),
     ("revenue_rollup_city_category", R.run_revenue_rollup_city_category, R.REVENUE_ROLLUP_CITY_CATEGORY_SQL),
     ("products_never_sold", R.run_products_never_sold, R.PRODUCTS_NEVER_SOLD_SQL),
     ("frequently_bought_together", R.run_frequently_bought_together, R.FREQUENTLY_BOUGHT_TOGETHER_SQL),
@@ -49,3 +50,21 @@ def test_large_baskets_are_split_without_changing_pairs(spark):
         baskets.setdefault(o, set()).add(p)
     want = Counter(pair for items in baskets.values() for pair in combinations(sorted(items), 2))
     assert got == want
+
+
+def test_repeat_purchase_edges(spark):
+    import datetime as dt
+
+    # Made-up orders: customer 7 re-orders exactly 30 days later (counts for
+    # 30 days), customer 8's second order comes 31 days later, customer 9
+    # orders once, and a status re-send of one order does not count as a repeat.
+    t0 = dt.datetime(2024, 3, 5, 10, 0, tzinfo=dt.timezone.utc)
+    rows = [
+        (1, 7, t0, "PAID", None), (2, 7, t0 + dt.timedelta(days=30), "PAID", None),
+        (3, 8, t0, "PAID", None), (4, 8, t0 + dt.timedelta(days=31), "PAID", None),
+        (5, 9, t0, "CREATED", None), (5, 9, t0, "PAID", None), (6, None, t0, "PAID", None),
+    ]
+    df = spark.createDataFrame(rows, "order_id bigint, customer_id bigint, order_date timestamp, status string, total_amount decimal(12,2)")
+    got = [r.asDict() for r in R.repeat_purchase_rate(df).collect()]
+    assert got == [{"cohort": "2024-03", "customers": 3, "repeat_30d": 1, "repeat_90d": 2, "repeat_365d": 2,
+                    "rate_30d": 1 / 3, "rate_90d": 2 / 3, "rate_365d": 2 / 3}]
