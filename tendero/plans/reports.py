@@ -15,7 +15,8 @@ from tendero.functions.periods import MICROS_PER_DAY, in_range, month_label, utc
 from tendero.functions.text import email_key
 from tendero.operators.ranking import global_position
 from tendero.plans.analytics import MONEY_SUM, line_revenue, order_facts
-from tendero.sources.tables import Extracts
+from tendero.plans.loads import merge_snapshots
+from tendero.sources.tables import ORDER_STATUSES, Extracts
 
 
 def _cities(shopper: DataFrame) -> DataFrame:
@@ -310,6 +311,39 @@ FROM g
 """
 
 
+def order_status_by_month(orders: DataFrame) -> DataFrame:
+    """Per UTC order month: orders whose current status is each lifecycle status, and their share.
+
+    An order's current row is chosen as when order snapshots are merged: the
+    highest-ranking valid status, then the largest total, the smallest
+    customer and the latest date. Rows whose status is not one of the five
+    exact values take no part. The choice is one grouped maximum per order
+    with partial aggregation, so re-sent rows never meet before the shuffle.
+    """
+    current = merge_snapshots(orders.where(F.col("status").isin(*ORDER_STATUSES)))
+    counts = current.groupBy(utc_month("order_date").alias("month"), "status").agg(F.count(F.lit(1)).alias("orders"))
+    per_month = Window.partitionBy("month")
+    return counts.select(
+        "month",
+        "status",
+        "orders",
+        (F.col("orders") / F.sum("orders").over(per_month)).cast("double").alias("share"),
+    )
+
+
+ORDER_STATUS_BY_MONTH_SQL = """
+WITH v AS (SELECT * FROM purchase_order WHERE status IN ('CREATED', 'PAID', 'SHIPPED', 'COMPLETED', 'CANCELLED')),
+r AS (SELECT *, row_number() OVER (
+        PARTITION BY order_id
+        ORDER BY CASE status WHEN 'CREATED' THEN 0 WHEN 'PAID' THEN 1 WHEN 'SHIPPED' THEN 2 WHEN 'COMPLETED' THEN 3 ELSE 4 END DESC,
+                 total_amount DESC NULLS LAST, customer_id ASC NULLS LAST, order_date DESC NULLS LAST) AS n
+      FROM v),
+c AS (SELECT strftime(order_date AT TIME ZONE 'UTC', '%Y-%m') AS month, status, count(*)::BIGINT AS orders
+      FROM r WHERE n = 1 GROUP BY 1, 2)
+SELECT month, status, orders, (orders / sum(orders) OVER (PARTITION BY month))::DOUBLE AS share FROM c
+"""
+
+
 # --- payments --------------------------------------------------------------
 
 def payment_method_mix_by_month(payment: DataFrame) -> DataFrame:
@@ -572,6 +606,10 @@ def run_repeat_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
     return repeat_purchase_rate(Extracts(spark, folder).purchase_order)
 
 
+def run_order_status_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return order_status_by_month(Extracts(spark, folder).purchase_order)
+
+
 def run_payment_method_mix_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return payment_method_mix_by_month(Extracts(spark, folder).order_payment)
 

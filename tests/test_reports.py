@@ -12,6 +12,7 @@ CASES = [
     ("signup_cohort_retention", R.run_signup_cohort_retention, R.SIGNUP_COHORT_RETENTION_SQL),
     ("payment_method_mix_by_month", R.run_payment_method_mix_by_month, R.PAYMENT_METHOD_MIX_BY_MONTH_SQL),
     ("repeat_purchase_rate", R.run_repeat_purchase_rate, R.REPEAT_PURCHASE_RATE_SQL),
+    ("order_status_by_month", R.run_order_status_by_month, R.ORDER_STATUS_BY_MONTH_SQL),
     ("revenue_rollup_city_category", R.run_revenue_rollup_city_category, R.REVENUE_ROLLUP_CITY_CATEGORY_SQL),
     ("products_never_sold", R.run_products_never_sold, R.PRODUCTS_NEVER_SOLD_SQL),
     ("frequently_bought_together", R.run_frequently_bought_together, R.FREQUENTLY_BOUGHT_TOGETHER_SQL),
