@@ -522,6 +522,77 @@ FROM pr JOIN n na ON pr.product_a = na.product_id JOIN n nb2 ON pr.product_b = n
 """
 
 
+# List-price bands as (label, lower bound inclusive, upper bound exclusive); None is open.
+PRICE_BANDS = (
+    ("under 50", None, 50),
+    ("50 to 100", 50, 100),
+    ("100 to 250", 100, 250),
+    ("250 to 500", 250, 500),
+    ("500 and up", 500, None),
+)
+
+
+def _price_band(price: F.Column) -> F.Column:
+    band = F.when(price.isNull() | (price < F.lit(0)), F.lit("unpriced"))
+    for label, low, high in PRICE_BANDS:
+        cond = F.lit(True)
+        if low is not None:
+            cond = cond & (price >= F.lit(low))
+        if high is not None:
+            cond = cond & (price < F.lit(high))
+        band = band.when(cond, F.lit(label))
+    return band
+
+
+def category_price_bands(order_line: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per category and list-price band: lines, units, revenue and the share sold below list price.
+
+    A line is discounted when its unit price is below its product's catalog
+    price; lines whose product has no usable price fall in the band
+    'unpriced', and lines of products missing from the catalog are left out.
+    Lines are first summed per (product, unit price), so a
+    best-selling product reaches the join to the catalog as a handful of rows.
+    """
+    per_price = (
+        order_line.distinct()
+        .groupBy("product_id", "unit_price")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.sum("quantity").alias("units"),
+            F.sum(line_revenue()).alias("revenue"),
+        )
+    )
+    products = catalog.distinct().select("product_id", "category", "price")
+    joined = per_price.join(products, "product_id")
+    discounted = F.when(F.col("unit_price") < F.col("price"), F.col("lines")).otherwise(F.lit(0))
+    grouped = joined.groupBy("category", _price_band(F.col("price")).alias("price_band")).agg(
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.sum("units").cast("bigint").alias("units"),
+        F.sum("revenue").cast(MONEY_SUM).alias("revenue"),
+        F.sum(discounted).cast("bigint").alias("discounted_lines"),
+    )
+    return grouped.withColumn("discounted_share", (F.col("discounted_lines") / F.col("lines")).cast("double"))
+
+
+CATEGORY_PRICE_BANDS_SQL = """
+WITH i AS (SELECT DISTINCT * FROM order_line),
+p AS (SELECT product_id, category, price FROM (SELECT DISTINCT * FROM catalog_product)),
+x AS (SELECT p.category,
+             CASE WHEN p.price IS NULL OR p.price < 0 THEN 'unpriced'
+                  WHEN p.price < 50 THEN 'under 50'
+                  WHEN p.price < 100 THEN '50 to 100'
+                  WHEN p.price < 250 THEN '100 to 250'
+                  WHEN p.price < 500 THEN '250 to 500'
+                  ELSE '500 and up' END AS price_band,
+             i.quantity, i.quantity * i.unit_price AS r, coalesce(i.unit_price < p.price, false) AS disc
+      FROM i JOIN p ON i.product_id = p.product_id)
+SELECT category, price_band, count(*)::BIGINT AS lines, sum(quantity)::BIGINT AS units,
+       sum(r)::DECIMAL(38,2) AS revenue, count_if(disc)::BIGINT AS discounted_lines,
+       (count_if(disc) / count(*))::DOUBLE AS discounted_share
+FROM x GROUP BY 1, 2
+"""
+
+
 def shared_email_accounts(shopper: DataFrame) -> DataFrame:
     """Inboxes (trimmed, lower-cased emails) held by two or more accounts."""
     keyed = (
@@ -628,6 +699,11 @@ def run_frequently_bought_together(spark: SparkSession, folder: str) -> DataFram
     return frequently_bought_together(Extracts(spark, folder).order_line)
 
 
+def run_category_price_bands(spark: SparkSession, folder: str) -> DataFrame:
+    x = Extracts(spark, folder)
+    return category_price_bands(x.order_line, x.catalog_product)
+
+
 def run_shared_email_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return shared_email_accounts(Extracts(spark, folder).shopper)
 

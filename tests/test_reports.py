@@ -13,6 +13,7 @@ CASES = [
     ("payment_method_mix_by_month", R.run_payment_method_mix_by_month, R.PAYMENT_METHOD_MIX_BY_MONTH_SQL),
     ("repeat_purchase_rate", R.run_repeat_purchase_rate, R.REPEAT_PURCHASE_RATE_SQL),
     ("order_status_by_month", R.run_order_status_by_month, R.ORDER_STATUS_BY_MONTH_SQL),
+    ("category_price_bands", R.run_category_price_bands, R.CATEGORY_PRICE_BANDS_SQL),
     ("revenue_rollup_city_category", R.run_revenue_rollup_city_category, R.REVENUE_ROLLUP_CITY_CATEGORY_SQL),
     ("products_never_sold", R.run_products_never_sold, R.PRODUCTS_NEVER_SOLD_SQL),
     ("frequently_bought_together", R.run_frequently_bought_together, R.FREQUENTLY_BOUGHT_TOGETHER_SQL),
@@ -69,3 +70,26 @@ def test_repeat_purchase_edges(spark):
     got = [r.asDict() for r in R.repeat_purchase_rate(df).collect()]
     assert got == [{"cohort": "2024-03", "customers": 3, "repeat_30d": 1, "repeat_90d": 2, "repeat_365d": 2,
                     "rate_30d": 1 / 3, "rate_90d": 2 / 3, "rate_365d": 2 / 3}]
+
+
+def test_price_bands_edges(spark):
+    from decimal import Decimal as D
+
+    # Made-up catalog and lines: a discounted line, a line at list price, a
+    # null unit price, a product with a negative list price, an orphan line
+    # and an exact repeat.
+    catalog = spark.createDataFrame(
+        [(1, "n", "A", D("40.00")), (2, "m", "A", D("-0.01")), (3, "k", "B", D("500.00"))],
+        "product_id bigint, name string, category string, price decimal(12,2)",
+    )
+    lines = spark.createDataFrame(
+        [(10, 1, 1, 2, D("30.00")), (11, 1, 1, 1, D("40.00")), (12, 2, 2, 1, None), (13, 3, 3, 3, D("500.00")),
+         (13, 3, 3, 3, D("500.00")), (14, 4, 99, 1, D("5.00"))],
+        "order_item_id bigint, order_id bigint, product_id bigint, quantity int, unit_price decimal(12,2)",
+    )
+    got = {(r.category, r.price_band): (r.lines, r.units, r.revenue, r.discounted_lines) for r in R.category_price_bands(lines, catalog).collect()}
+    assert got == {
+        ("A", "under 50"): (2, 3, D("100.00"), 1),
+        ("A", "unpriced"): (1, 1, None, 0),
+        ("B", "500 and up"): (1, 3, D("1500.00"), 0),
+    }
