@@ -45,7 +45,7 @@ def write_postings(postings: DataFrame, path: str, id_col: str) -> None:
     (
         postings.repartitionByRange("gram", id_col)
         .sortWithinPartitions("gram", id_col)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .parquet(path)
     )
 

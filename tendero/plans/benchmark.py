@@ -98,12 +98,12 @@ def run_suite(spark: SparkSession, folder: str, results: str | None = None, repe
         "queries": records,
     }
     results = results or work_dir(spark, "benchmark")
-    spark.createDataFrame([(json.dumps(report),)], "report string").coalesce(1).write.mode("overwrite").text(f"{results}/report")
+    spark.createDataFrame([(json.dumps(report),)], "report string").coalesce(1).write.mode("errorifexists").text(f"{results}/report")
     schema = T.StructType(
         [T.StructField("query", T.StringType()), T.StructField("form", T.StringType()), T.StructField("rows", T.LongType()), T.StructField("median_seconds", T.DoubleType())]
     )
     spark.createDataFrame([(r["query"], r["form"], r["rows"], r["median_seconds"]) for r in records], schema).coalesce(1).write.mode(
-        "overwrite"
+        "errorifexists"
     ).parquet(f"{results}/timings")
     return spark.createDataFrame([(r["query"], r["form"], r["rows"]) for r in records], "query string, form string, rows bigint")
 

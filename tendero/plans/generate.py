@@ -135,10 +135,10 @@ def write_dataset(
         "order_item": generate_order_items(spark, n_orders, n_products, seed),
     }
     for name in ("customer", "product", "orders", "order_item"):
-        built[name].write.mode("overwrite").parquet(f"{target}/{name}")
+        built[name].write.mode("errorifexists").parquet(f"{target}/{name}")
     specs = {s.name: s for s in MODEL_TABLES}
     stored = {name: spark.read.schema(specs[name].read_schema).parquet(f"{target}/{name}") for name in built}
-    generate_payments(stored["orders"], n_orders * 8 // 10, seed).write.mode("overwrite").parquet(f"{target}/payment")
+    generate_payments(stored["orders"], n_orders * 8 // 10, seed).write.mode("errorifexists").parquet(f"{target}/payment")
     stored["payment"] = spark.read.schema(PAYMENT.read_schema).parquet(f"{target}/payment")
 
     as_extracts = {
@@ -151,7 +151,7 @@ def write_dataset(
     problems = load_violations(as_extracts).collect()
     if problems:
         raise ValueError(f"generated tables break the schema rules: {problems}")
-    profile_columns_approx(as_extracts, names=tuple(as_extracts)).write.mode("overwrite").parquet(f"{target}/_profile")
+    profile_columns_approx(as_extracts, names=tuple(as_extracts)).write.mode("errorifexists").parquet(f"{target}/_profile")
     counts = [(name, stored[name].count()) for name in ("customer", "product", "orders", "order_item", "payment")]
     return spark.createDataFrame(counts, "table string, rows bigint")
 

@@ -199,7 +199,7 @@ def write_clustered(df: DataFrame, path: str, order: list[Column], bloom_columns
     the range partitioning itself, so the table is shuffled once.
     """
     ensure_settings(df.sparkSession)
-    writer = df.repartitionByRange(*order).distinct().sortWithinPartitions(*order).write.mode("overwrite")
+    writer = df.repartitionByRange(*order).distinct().sortWithinPartitions(*order).write.mode("errorifexists")
     for c in bloom_columns:
         writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true")
     writer.parquet(path)
@@ -234,7 +234,7 @@ def write_lines_covering_product(order_line: DataFrame, path: str) -> None:
         .distinct()
         .sortWithinPartitions(*order)
         .select("product_id", "order_id", "quantity", "unit_price")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .parquet(path)
     )
 
@@ -247,7 +247,7 @@ def write_category_product_ids(catalog: DataFrame, path: str, category: str = "E
     """Materialise one category's product ids; rebuild after each catalog load."""
     category_product_ids(catalog, category).repartitionByRange("product_id").sortWithinPartitions(
         "product_id"
-    ).write.mode("overwrite").parquet(path)
+    ).write.mode("errorifexists").parquet(path)
 
 
 CATEGORY_PRODUCT_IDS_SQL = "SELECT DISTINCT product_id FROM catalog_product WHERE category = 'Electrónica'"
@@ -266,7 +266,7 @@ def write_bucketed(df: DataFrame, table: str, key: str, n: int, path: str) -> No
     (
         df.repartition(n, key)
         .distinct()
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .bucketBy(n, key)
         .sortBy(key)
         .option("path", path)
@@ -296,16 +296,16 @@ FROM (SELECT DISTINCT * FROM purchase_order) o JOIN (SELECT DISTINCT * FROM orde
 def run_build_dated_orders(spark: SparkSession, folder: str) -> DataFrame:
     out = work_dir(spark, "dated_orders")
     dated = dated_orders(Extracts(spark, folder).purchase_order)
-    dated.write.mode("overwrite").parquet(f"{out}/orders_dated")
+    dated.write.mode("errorifexists").parquet(f"{out}/orders_dated")
     stored = spark.read.schema(DATED_ORDERS.read_schema).parquet(f"{out}/orders_dated")
-    dated_order_key_violations(stored).write.mode("overwrite").parquet(f"{out}/key_violations")
+    dated_order_key_violations(stored).write.mode("errorifexists").parquet(f"{out}/key_violations")
     return stored
 
 
 def run_build_dated_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     out = work_dir(spark, "dated_lines")
     x = Extracts(spark, folder)
-    dated_order_lines(x.order_line, x.purchase_order).write.mode("overwrite").parquet(f"{out}/order_item_dated")
+    dated_order_lines(x.order_line, x.purchase_order).write.mode("errorifexists").parquet(f"{out}/order_item_dated")
     return spark.read.schema(DATED_ORDER_ITEM.read_schema).parquet(f"{out}/order_item_dated")
 
 
@@ -357,7 +357,7 @@ WHERE order_date >= DATE '2024-07-15' AND order_date < DATE '2024-08-15'
 
 
 def _clustered_job(spark, folder, name, extract, writer, schema):
-    out = work_dir(spark, name)
+    out = f"{work_dir(spark, name)}/table"
     writer(getattr(Extracts(spark, folder), extract), out)
     return spark.read.schema(schema).parquet(out)
 
@@ -408,7 +408,7 @@ WRITE_LINES_COVERING_PRODUCT_SQL = "SELECT product_id, order_id, quantity, unit_
 
 
 def run_write_category_product_ids(spark: SparkSession, folder: str) -> DataFrame:
-    out = work_dir(spark, "category_ids")
+    out = f"{work_dir(spark, 'category_ids')}/table"
     write_category_product_ids(Extracts(spark, folder).catalog_product, out)
     return spark.read.schema(T.StructType([T.StructField("product_id", T.LongType())])).parquet(out)
 
@@ -426,11 +426,13 @@ def run_bucketed_order_payment_join(spark: SparkSession, folder: str, n: int = 8
 # --- refresh after a load ---------------------------------------------------
 
 def refresh_layouts(spark: SparkSession, x: Extracts, target: str, buckets: int = 8) -> DataFrame:
-    """Rebuild every derived layout from the current tables into ``target``.
+    """Rebuild every derived layout from the current tables into a new generation under ``target``.
 
     Layouts go stale with each load, unlike indexes, so all of them are
     rebuilt together: sorted and narrow copies, the category subset, the
-    bucketed pair, the trigram postings and the range partitions. Returns
+    bucketed pair, the trigram postings and the range partitions. Each refresh
+    writes a fresh generation folder, so readers of the previous generation
+    are never disturbed and nothing already stored is replaced. Returns
     (layout, path, rows) as read back from what was written.
     """
     from tendero.operators.trigrams import write_postings
@@ -438,6 +440,7 @@ def refresh_layouts(spark: SparkSession, x: Extracts, target: str, buckets: int
 
     ensure_settings(spark)
     tag = uuid.uuid4().hex[:10]
+    generation = f"{target}/gen-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{tag}"
     built: list[tuple[str, str]] = []
 
     jobs = [
@@ -453,11 +456,11 @@ def refresh_layouts(spark: SparkSession, x: Extracts, target: str, buckets: int
         ("lines_partitioned", lambda p: write_range_partitioned(x.order_line_dated, p)),
     ]
     for name, job in jobs:
-        path = f"{target}/{name}"
+        path = f"{generation}/{name}"
         job(path)
         built.append((name, path))
     for name, df in (("orders_bucketed", x.purchase_order), ("payments_bucketed", x.order_payment)):
-        path = f"{target}/{name}"
+        path = f"{generation}/{name}"
         write_bucketed(df, f"{name}_{tag}", "order_id", buckets, path)
         built.append((name, path))
     rows = [(name, path, spark.read.parquet(path).count()) for name, path in built]

@@ -93,7 +93,7 @@ def run_payment_rejection_model(spark: SparkSession, folder: str) -> DataFrame:
     out = work_dir(spark, "rejection_model")
     examples = rejection_examples(x.order_payment, x.purchase_order, x.shopper).checkpoint(eager=True)
     _, scores, auc = train_rejection_model(examples, f"{out}/model")
-    spark.createDataFrame([(json.dumps({"held_out_auc": auc}),)], "metrics string").coalesce(1).write.mode("overwrite").text(
+    spark.createDataFrame([(json.dumps({"held_out_auc": auc}),)], "metrics string").coalesce(1).write.mode("errorifexists").text(
         f"{out}/metrics"
     )
     return scores

@@ -59,7 +59,7 @@ def _built(spark: SparkSession, postings: DataFrame, name: str, id_col: str, sch
     out = work_dir(spark, name)
     write_postings(postings, f"{out}/postings", id_col)
     stored = spark.read.schema(schema).parquet(f"{out}/postings")
-    gram_frequencies(stored).write.mode("overwrite").parquet(f"{out}/frequencies")
+    gram_frequencies(stored).write.mode("errorifexists").parquet(f"{out}/frequencies")
     return stored, spark.read.parquet(f"{out}/frequencies")
 
 

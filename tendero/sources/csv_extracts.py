@@ -35,7 +35,7 @@ CSV_OPTIONS = {
 
 def write_csv_extract(df: DataFrame, path: str) -> None:
     """Write rows in the delivery format the loader reads."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).option("emptyValue", '""').csv(path)
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).option("emptyValue", '""').csv(path)
 
 
 def read_csv_extract(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
@@ -72,14 +72,14 @@ def ingest_csv(spark: SparkSession, csv_root: str, target: str, names=SHOP_EXTRA
     for name in names:
         spec = EXTRACTS[name]
         staged_path = f"{target}/_staged/{name}"
-        read_csv_extract(spark, f"{csv_root}/{name}", spec).write.mode("overwrite").parquet(staged_path)
+        read_csv_extract(spark, f"{csv_root}/{name}", spec).write.mode("errorifexists").parquet(staged_path)
         staged = spark.read.parquet(staged_path)
         good = staged.where(F.col(CORRUPT).isNull()).select(*spec.names)
         bad = staged.where(F.col(CORRUPT).isNotNull()).select(
             F.col("_file").alias("file"), F.col(CORRUPT).alias("record"), _reason(spec).alias("reason")
         )
-        good.write.mode("overwrite").parquet(f"{target}/{name}")
-        bad.write.mode("overwrite").json(f"{target}/_malformed/{name}")
+        good.write.mode("errorifexists").parquet(f"{target}/{name}")
+        bad.write.mode("errorifexists").json(f"{target}/_malformed/{name}")
         rows_read = spark.read.schema(spec.read_schema).parquet(f"{target}/{name}").count()
         rows_bad = spark.read.schema("file string, record string, reason string").json(f"{target}/_malformed/{name}").count()
         report.append((name, rows_read, rows_bad))

@@ -220,8 +220,12 @@ def conform_table(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.select(*cols)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
-    """Bulk insert (``append``) or drop and recreate (``overwrite``) a Parquet table."""
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
+    """Create a Parquet table at a new path, or bulk insert into one (``append``).
+
+    By default an existing path is an error, so no existing data is replaced
+    by accident; a caller who means to recreate a table passes ``overwrite``.
+    """
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

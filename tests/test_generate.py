@@ -59,6 +59,13 @@ def test_dataset_is_written_checked_and_counted(spark):
     target = tempfile.mkdtemp(prefix="tendero-test-")
     rows = {r.table: r.rows for r in G.write_dataset(spark, target, 200, 50, 1000).collect()}
     assert rows == {"customer": 200, "product": 50, "orders": 1000, "order_item": 4000, "payment": 800}
-    again = G.write_dataset(spark, target, 200, 50, 1000)
-    assert again.count() == 5
     assert spark.read.parquet(f"{target}/_profile").count() > 0
+    # A second run never replaces stored tables; into a new folder it writes the same rows.
+    with pytest.raises(Exception):
+        G.write_dataset(spark, target, 200, 50, 1000)
+    other = tempfile.mkdtemp(prefix="tendero-test-")
+    again = {r.table: r.rows for r in G.write_dataset(spark, other, 200, 50, 1000).collect()}
+    assert again == rows
+    for t in rows:
+        a, b = spark.read.parquet(f"{target}/{t}"), spark.read.parquet(f"{other}/{t}")
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
