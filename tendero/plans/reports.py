@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tendero.functions.periods import MICROS_PER_DAY, in_range, month_label, utc_day, utc_month, year_bounds
 from tendero.functions.text import email_key
+from tendero.operators.asof import next_match_time
 from tendero.operators.ranking import global_position
 from tendero.plans.analytics import MONEY_SUM, line_revenue, order_facts
 from tendero.plans.loads import merge_snapshots
@@ -368,6 +369,64 @@ GROUP BY 1, 2
 """
 
 
+MICROS_PER_HOUR_F = 3_600_000_000.0
+
+
+def payment_retry_outcomes(payment: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Per payment method of a rejected attempt: how often the order is later approved, and after how long.
+
+    A rejected attempt is recovered when an approved attempt of the same
+    order has a strictly later payment time; the wait is the time to the
+    first such approval. Only the exact statuses APPROVED and REJECTED take
+    part. The first later approval is found with a forward as-of look-up
+    that splits a very busy order over several tasks.
+    """
+    attempts = (
+        payment.where(F.col("payment_status").isin("APPROVED", "REJECTED"))
+        .select("payment_id", "order_id", "payment_method", "payment_status", "payment_date")
+        .distinct()
+        .select(
+            "order_id",
+            "payment_method",
+            "payment_status",
+            F.unix_micros("payment_date").alias("__t"),
+            F.when(F.col("payment_status") == F.lit("APPROVED"), F.unix_micros("payment_date")).alias("__approved"),
+        )
+    )
+    nxt = next_match_time(attempts, "order_id", "__t", "__approved", "__next", partitions)
+    wait = (F.col("__next") - F.col("__t")) / F.lit(MICROS_PER_HOUR_F)
+    return (
+        nxt.where(F.col("payment_status") == F.lit("REJECTED"))
+        .groupBy("payment_method")
+        .agg(
+            F.count(F.lit(1)).alias("rejected_attempts"),
+            F.count("__next").alias("recovered"),
+            F.avg(wait).alias("avg_hours_to_recovery"),
+        )
+        .select(
+            "payment_method",
+            "rejected_attempts",
+            "recovered",
+            (F.col("recovered") / F.col("rejected_attempts")).cast("double").alias("recovery_rate"),
+            "avg_hours_to_recovery",
+        )
+    )
+
+
+PAYMENT_RETRY_OUTCOMES_SQL = """
+WITH p AS (SELECT DISTINCT payment_id, order_id, payment_method, payment_status, payment_date
+           FROM order_payment WHERE payment_status IN ('APPROVED', 'REJECTED')),
+n AS (SELECT r.payment_method, r.payment_date AS t,
+             (SELECT min(a.payment_date) FROM p a
+              WHERE a.order_id = r.order_id AND a.payment_status = 'APPROVED' AND a.payment_date > r.payment_date) AS nxt
+      FROM p r WHERE r.payment_status = 'REJECTED')
+SELECT payment_method, count(*)::BIGINT AS rejected_attempts, count(nxt)::BIGINT AS recovered,
+       (count(nxt) / count(*))::DOUBLE AS recovery_rate,
+       avg((epoch_us(nxt) - epoch_us(t)) / 3600000000.0)::DOUBLE AS avg_hours_to_recovery
+FROM n GROUP BY payment_method
+"""
+
+
 # --- revenue cube ----------------------------------------------------------
 
 def revenue_rollup_city_category(
@@ -681,6 +740,10 @@ def run_order_status_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return order_status_by_month(Extracts(spark, folder).purchase_order)
 
 
+def run_payment_retry_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    return payment_retry_outcomes(Extracts(spark, folder).order_payment)
+
+
 def run_payment_method_mix_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return payment_method_mix_by_month(Extracts(spark, folder).order_payment)
 

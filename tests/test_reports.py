@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import check_against_sql
 from tendero.plans import reports as R
@@ -14,6 +15,7 @@ CASES = [
     ("repeat_purchase_rate", R.run_repeat_purchase_rate, R.REPEAT_PURCHASE_RATE_SQL),
     ("order_status_by_month", R.run_order_status_by_month, R.ORDER_STATUS_BY_MONTH_SQL),
     ("category_price_bands", R.run_category_price_bands, R.CATEGORY_PRICE_BANDS_SQL),
+    ("payment_retry_outcomes", R.run_payment_retry_outcomes, R.PAYMENT_RETRY_OUTCOMES_SQL),
     ("revenue_rollup_city_category", R.run_revenue_rollup_city_category, R.REVENUE_ROLLUP_CITY_CATEGORY_SQL),
     ("products_never_sold", R.run_products_never_sold, R.PRODUCTS_NEVER_SOLD_SQL),
     ("frequently_bought_together", R.run_frequently_bought_together, R.FREQUENTLY_BOUGHT_TOGETHER_SQL),
@@ -93,3 +95,29 @@ def test_price_bands_edges(spark):
         ("A", "unpriced"): (1, 1, None, 0),
         ("B", "500 and up"): (1, 3, D("1500.00"), 0),
     }
+
+
+def test_next_match_splits_a_busy_key_and_keeps_ties_strict(spark):
+    import random
+
+    from tendero.operators.asof import next_match_time
+
+    # Made-up events: key 1 is busy (400 rows, many at equal times), key 2 is
+    # small, key 3 has no match at all; spread over 6 slices.
+    rnd = random.Random(7)
+    rows = [(1, rnd.randrange(0, 120), rnd.random() < 0.2) for _ in range(400)]
+    rows += [(2, 5, False), (2, 5, True), (2, 9, False), (2, 11, True), (3, 1, False), (3, 2, False)]
+    df = spark.createDataFrame(
+        [(k, t, t if m else None) for k, t, m in rows], "k bigint, t bigint, m bigint"
+    )
+    from collections import Counter
+
+    got = Counter((r.k, r.t, r.m, r.nxt) for r in next_match_time(df, "k", "t", "m", "nxt", partitions=6).collect())
+    want = Counter(
+        (k, t, t if m else None, min((t2 for k2, t2, m2 in rows if k2 == k and m2 and t2 > t), default=None))
+        for k, t, m in rows
+    )
+    assert got == want
+    # The busy key really is spread over several slices, so the carry across slices is exercised.
+    spread = df.repartitionByRange(6, "k", "t").where("k = 1").select(F.spark_partition_id()).distinct().count()
+    assert spread > 1
