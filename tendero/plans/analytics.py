@@ -134,7 +134,7 @@ def top_cities_for_category(
         .groupBy("customer_id")
         .agg(F.sum(line_revenue()).alias("revenue"))
     )
-    cities = shopper.distinct().select("customer_id", "city")
+    cities = shopper.select("customer_id", "city").distinct()
     per_city = (
         per_customer.join(cities, "customer_id")
         .groupBy("city")
@@ -170,7 +170,7 @@ def sales_by_city(shopper: DataFrame, orders: DataFrame, year: int = 2023, tz: s
         .groupBy("customer_id")
         .agg(F.sum("total_amount").alias("sales"))
     )
-    cities = shopper.distinct().select("customer_id", "city")
+    cities = shopper.select("customer_id", "city").distinct()
     return (
         per_customer.join(cities, "customer_id")
         .groupBy("city")
@@ -200,7 +200,7 @@ def units_per_product(order_line: DataFrame) -> DataFrame:
 
 def top_products_by_name(order_line: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
     """Best-selling product names by units; products sharing a name sum together."""
-    names = catalog.distinct().select("product_id", "name")
+    names = catalog.select("product_id", "name").distinct()
     per_name = (
         units_per_product(order_line)
         .join(names, "product_id")
@@ -223,7 +223,7 @@ LIMIT 10
 
 def top_products_by_id(order_line: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
     """Best-selling products by units per product id, labelled with the name."""
-    names = catalog.distinct().select("product_id", "name")
+    names = catalog.select("product_id", "name").distinct()
     ranked = units_per_product(order_line).join(names, "product_id").orderBy(
         F.desc_nulls_first("units"), F.asc("product_id")
     )

@@ -112,7 +112,7 @@ def weekly_units(order_line: DataFrame, orders: DataFrame, catalog: DataFrame) -
     per_product = (
         order_line.join(weeks, "order_id").distinct().groupBy("week", "product_id").agg(F.sum("quantity").alias("units"))
     )
-    cats = catalog.distinct().select("product_id", "category")
+    cats = catalog.select("product_id", "category").distinct()
     per_cat = per_product.join(cats, "product_id").groupBy("category", "week").agg(F.sum("units").cast("double").alias("units"))
     if last_day is not None:
         per_cat = per_cat.where(F.date_add(F.col("week"), 6) <= F.lit(last_day))

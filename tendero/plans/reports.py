@@ -21,7 +21,7 @@ from tendero.sources.tables import ORDER_STATUSES, Extracts
 
 
 def _cities(shopper: DataFrame) -> DataFrame:
-    return shopper.distinct().select("customer_id", "city")
+    return shopper.select("customer_id", "city").distinct()
 
 
 # --- sales over time -------------------------------------------------------
@@ -104,7 +104,7 @@ def monthly_revenue_by_category(order_line: DataFrame, orders: DataFrame, catalo
         .groupBy("month", "product_id")
         .agg(F.sum(line_revenue()).alias("revenue"), F.sum("quantity").alias("units"))
     )
-    categories = catalog.distinct().select("product_id", "category")
+    categories = catalog.select("product_id", "category").distinct()
     return (
         per_product.join(categories, "product_id")
         .groupBy("month", "category")
@@ -441,7 +441,7 @@ def revenue_rollup_city_category(
         .agg(F.sum(line_revenue()).alias("revenue"))
     )
     placed = per_pair.join(_cities(shopper), "customer_id").join(
-        catalog.distinct().select("product_id", "category"), "product_id"
+        catalog.select("product_id", "category").distinct(), "product_id"
     )
     level = (
         F.when(F.grouping_id() == 0, F.lit("city_category"))
@@ -621,7 +621,7 @@ def category_price_bands(order_line: DataFrame, catalog: DataFrame) -> DataFrame
             F.sum(line_revenue()).alias("revenue"),
         )
     )
-    products = catalog.distinct().select("product_id", "category", "price")
+    products = catalog.select("product_id", "category", "price").distinct()
     joined = per_price.join(products, "product_id")
     discounted = F.when(F.col("unit_price") < F.col("price"), F.col("lines")).otherwise(F.lit(0))
     grouped = joined.groupBy("category", _price_band(F.col("price")).alias("price_band")).agg(
@@ -684,7 +684,7 @@ def top_products_per_category(order_line: DataFrame, catalog: DataFrame, k: int
     )
     w = Window.partitionBy("category").orderBy(F.desc("units"), F.asc("product_id"))
     return (
-        units.join(catalog.distinct().select("product_id", "category"), "product_id")
+        units.join(catalog.select("product_id", "category").distinct(), "product_id")
         .withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= F.lit(k))
         .select("category", F.col("rank").cast("int"), "product_id", F.col("units").cast("bigint"))
