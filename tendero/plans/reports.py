@@ -96,11 +96,16 @@ SELECT c.day, c.orders, c.buyers, g.gross::DECIMAL(38,2) AS gross, c.cancelled F
 
 
 def monthly_revenue_by_category(order_line: DataFrame, orders: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Item revenue and units per UTC month of the order and product category."""
+    """Item revenue and units per UTC month of the order and product category.
+
+    Repeated lines are removed before the join (no filter narrows them first),
+    so the join on the order id is free to split a very busy order, and sums
+    per (month, product) are taken partially before the next shuffle.
+    """
     months = orders.select("order_id", utc_month("order_date").alias("month")).distinct()
     per_product = (
-        order_line.join(months, "order_id")
-        .distinct()
+        order_line.distinct()
+        .join(months, "order_id")
         .groupBy("month", "product_id")
         .agg(F.sum(line_revenue()).alias("revenue"), F.sum("quantity").alias("units"))
     )
