@@ -175,6 +175,7 @@ def estimate_groups(counts: DataFrame) -> DataFrame:
     )
     p = len(RATES)
     medians = rates.groupBy("kind").agg(*[F.percentile_approx(r, 0.5).alias(f"mid_{i}") for i, r in enumerate(RATES)])
+    medians = stored(medians, "quality_medians")
     spread = rates.join(medians, "kind").groupBy("kind").agg(
         *[F.first(f"mid_{i}").alias(f"mid_{i}") for i in range(p)],
         # 1.4826 turns a median deviation into a standard deviation.
@@ -188,6 +189,8 @@ def estimate_groups(counts: DataFrame) -> DataFrame:
     for _ in range(STEPS):
         measured = rates.join(fitted, "kind").select("kind", *RATES, _squared_distance().alias("distance"))
         reach = measured.groupBy("kind").agg(F.percentile_approx("distance", CENTRAL_SHARE).alias("reach"))
+        # Read back from a small file, it is broadcast, so a large group is not gathered in one task.
+        reach = stored(reach, "quality_reach")
         central = measured.join(reach, "kind").where(F.col("distance") <= F.col("reach"))
         moments = central.groupBy("kind").agg(
             *[F.avg(r).alias(f"mid_{i}") for i, r in enumerate(RATES)],
