@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tendero.llm.storage import stored
-from tendero.llm.token_files import WordEncoder, vocabulary_path
+from tendero.llm.token_files import shared_encoder, vocabulary_path
 from tendero.llm.words import column_bytes
 
 CAPACITY = 2048
@@ -152,7 +152,7 @@ def token_counts(docs: DataFrame, vocabulary: str) -> DataFrame:
     """(doc_id, source, cluster, n_tokens): tokens per text, and texts equal but for case and spacing as clusters."""
 
     def count(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(vocabulary)
+        encoder = shared_encoder(vocabulary)
         return pa.array([len(encoder.encode(t)) // encoder.dtype.itemsize for t in column_bytes(texts)], pa.int64())
 
     plain = F.lower(F.regexp_replace(F.trim("text"), r"\s+", " "))
@@ -161,16 +161,6 @@ def token_counts(docs: DataFrame, vocabulary: str) -> DataFrame:
     )
 
 
-_encoders: dict[str, WordEncoder] = {}
-
-
-def _encoder(vocabulary: str) -> WordEncoder:
-    """This process's encoder for a vocabulary, so that batches share its cache."""
-    if vocabulary not in _encoders:
-        _encoders[vocabulary] = WordEncoder(vocabulary)
-    return _encoders[vocabulary]
-
-
 def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int = CAPACITY) -> DataFrame:
     """Pack the texts of ``docs`` (doc_id, source, text) into sequences of ``capacity`` tokens."""
     return pack_sequences(token_counts(docs, vocabulary or vocabulary_path()), capacity)

@@ -64,6 +64,16 @@ class WordEncoder(dict):
         return b"".join(map(self.__getitem__, text.split()))
 
 
+_encoders: dict[str, WordEncoder] = {}
+
+
+def shared_encoder(path: str) -> WordEncoder:
+    """This process's encoder for a vocabulary, so that later tasks find its words cached."""
+    if path not in _encoders:
+        _encoders[path] = WordEncoder(path)
+    return _encoders[path]
+
+
 def vocabulary_path(folder: str | None = None) -> str:
     """Path of the vocabulary file, in ``folder`` or the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
@@ -72,7 +82,7 @@ def vocabulary_path(folder: str | None = None) -> str:
 def _shard_writer(root: str, vocabulary: str, end_id: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, folder = fs.FileSystem.from_uri(root)
-        encoder, name = WordEncoder(vocabulary), uuid.uuid4().hex
+        encoder, name = shared_encoder(vocabulary), uuid.uuid4().hex
         end, counts, ids = np.array([end_id], encoder.dtype).tobytes(), [], []
         with store.open_output_stream(f"{folder}/{name}.ids") as out:
             for batch in batches:
