@@ -116,13 +116,12 @@ def pack_sequences(sizes: DataFrame, capacity: int = CAPACITY, group_rows: int =
     Returns one row per piece: its sequence, its place there, and which of the document's
     tokens it holds, from ``first_token`` on.
     """
-    # A row's number is written with it, so it stays the same if a task runs again.
-    rows = stored(
-        sizes.where("n_tokens > 0").select(
-            "doc_id", "source", "cluster", F.col("n_tokens").cast("long").alias("total"), F.monotonically_increasing_id().alias("row")
-        ),
-        "packing_sizes",
+    # A row's number is written with it, so it stays the same if a task runs again. Documents
+    # without tokens are left out only afterwards, or the texts would be counted once more for it.
+    numbered = sizes.select(
+        "doc_id", "source", "cluster", F.col("n_tokens").cast("long").alias("total"), F.monotonically_increasing_id().alias("row")
     )
+    rows = stored(numbered, "packing_sizes").where("total > 0")
     pieces = rows.select(
         "doc_id",
         "source",
