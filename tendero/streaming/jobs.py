@@ -1,20 +1,17 @@
 """Streaming jobs over arriving order and payment rows.
 
-Sources are Parquet files arriving in a folder, read with the declared schema.
-Every job keeps its progress in a checkpoint folder and writes either through
-the exactly-once file sink or through ``foreachBatch`` upserts that are
-idempotent per batch, so a job stopped at any point and restarted gives the
-same final table with no row lost or doubled.
-
-State lives in the RocksDB state store, on executor disk rather than memory.
-Where a result must count rows however late they arrive, state is kept for
-every key; the jobs that allow a lateness bound take it as a parameter and
-then forget state behind the watermark.
+Sources are Parquet files arriving in a folder, read with the declared schema. Every job
+keeps its progress in a checkpoint folder and writes each batch to folders of its own, which
+a repeated batch replaces. A job stopped at any point and restarted gives the same final
+table with no row lost or doubled.
+
+What a job must remember of earlier rows it reads back from its own tables, by day. Rows
+therefore count however late they arrive, and no state is kept for days that are over.
 """
 
 from __future__ import annotations
 
-import os
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,108 +21,98 @@ from pyspark.sql.streaming import StreamingQuery
 from tendero.functions.periods import utc_day, utc_hour_start, utc_month
 from tendero.session import checkpoint_root, ensure_settings, work_dir
 from tendero.sources.tables import ORDERS, PAYMENT, TableSpec
+from tendero.streaming.batches import (
+    add_unseen,
+    days_of,
+    latest_published,
+    on_days,
+    publish_complete_days,
+    read_batches,
+    write_batch,
+)
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def stream_path(path: str) -> str:
-    """A path the file stream source accepts: a single file is turned into a glob matching it."""
-    if path.endswith(".parquet") and os.path.isfile(path):
-        return path[:-1] + "[t]"
-    return path
+# A day's figures are published once rows this many days younger have arrived.
+SETTLE_DAYS = 7
 
 
 def read_stream(spark: SparkSession, path: str, spec: TableSpec, max_files: int | None = None) -> DataFrame:
-    """Arriving Parquet files under ``path``, read with the declared schema only."""
+    """Arriving Parquet files that ``path`` (a folder or a pattern) names, read with the declared schema only."""
     reader = spark.readStream.schema(spec.read_schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(stream_path(path))
+    return reader.parquet(path)
+
 
+def _start(rows: DataFrame, checkpoint: str, available_now: bool, each_batch) -> StreamingQuery:
+    ensure_settings(rows.sparkSession)
+    checkpoint_root(rows.sparkSession)
+    w = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each_batch)
+    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")).start()
 
-def _prepare(spark: SparkSession) -> None:
-    ensure_settings(spark)
-    checkpoint_root(spark)
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+
+# --- ingestion into a month-partitioned table -------------------------------
+
+MONTHLY_ORDERS_SCHEMA = T.StructType([*ORDERS.read_schema.fields, T.StructField("month", T.StringType())])
 
 
-def _writer(df: DataFrame, checkpoint: str, available_now: bool, mode: str = "append"):
-    w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    return w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
+def _files_with_other_columns(spark: SparkSession, files: list[str], schema: T.StructType) -> list[str]:
+    """The files whose own columns or types are not the declared ones. Only their footers are read."""
+    declared = {f.name: f.dataType for f in schema.fields}
+    return [f for f in files if {c.name: c.dataType for c in spark.read.parquet(f).schema.fields} != declared]
 
 
-def upsert_partitions(batch: DataFrame, path: str, keys: list[str], partition: str, schema: T.StructType) -> None:
-    """Replace rows of ``path`` whose ``keys`` appear in ``batch``; only touched partitions are rewritten.
+def orders_to_partitioned_table(
+    spark: SparkSession, source: str, table: str, checkpoint: str, available_now: bool = True, max_files: int | None = None
+) -> StreamingQuery:
+    """Append every arriving order row once to a table with one folder per UTC month.
 
-    Re-running the same batch writes the same rows, so a replay after a
-    failure changes nothing.
+    Files that do not match the declared schema are left out and listed under ``<table>_rejected``.
     """
-    spark = batch.sparkSession
-    try:
-        existing = spark.read.schema(schema).parquet(path)
-    except Exception:
-        existing = spark.createDataFrame([], schema)
-    touched = batch.select(partition).distinct()
-    # Keys compare null-safe, so a null payment method is a key like any other.
-    new_keys = batch.select(*[F.col(k).alias(f"__new_{k}") for k in keys])
-    same = [F.col(k).eqNullSafe(F.col(f"__new_{k}")) for k in keys]
-    cond = same[0]
-    for c in same[1:]:
-        cond = cond & c
-    kept = existing.join(touched, partition, "left_semi").join(new_keys, cond, "left_anti")
-    merged = kept.unionByName(batch.select(*schema.names)).checkpoint(eager=True)
-    (
-        merged.repartition(partition)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(path)
+    rows = read_stream(spark, source, ORDERS, max_files).select(
+        "*", utc_month("order_date").alias("month"), F.col("_metadata.file_path").alias("file")
     )
 
+    def ingest(batch: DataFrame, number: int) -> None:
+        files = [r.file for r in batch.select("file").distinct().collect()]
+        rejected = _files_with_other_columns(batch.sparkSession, files, ORDERS.read_schema)
+        if rejected:
+            listed = batch.where(F.col("file").isin(rejected)).select("file", "month").distinct()
+            write_batch(listed, f"{table}_rejected", number)
+        write_batch(batch.where(~F.col("file").isin(rejected)).drop("file"), table, number)
 
-# --- ingestion into a month-partitioned table -------------------------------
+    return _start(rows, checkpoint, available_now, ingest)
 
-MONTHLY_ORDERS_SCHEMA = T.StructType([*ORDERS.read_schema.fields, T.StructField("month", T.StringType())])
 
+# --- counts per day and per hour --------------------------------------------
 
-def orders_to_partitioned_table(
-    spark: SparkSession, source: str, table: str, checkpoint: str, available_now: bool = True, max_files: int | None = None
-) -> StreamingQuery:
-    """Append every arriving order row once to a table with one folder per UTC month."""
-    _prepare(spark)
-    rows = read_stream(spark, source, ORDERS, max_files).withColumn("month", utc_month("order_date"))
-    return _writer(rows, checkpoint, available_now).format("parquet").partitionBy("month").start(table)
+ORDER_DAYS_SCHEMA = T.StructType([T.StructField("order_id", T.LongType()), T.StructField("day", T.DateType())])
+DAILY_COUNTS_SCHEMA = T.StructType([T.StructField("day", T.DateType()), T.StructField("orders", T.LongType())])
 
 
-# --- running daily counts ---------------------------------------------------
-
-DAILY_COUNTS_SCHEMA = T.StructType(
-    [T.StructField("day", T.DateType()), T.StructField("orders", T.LongType()), T.StructField("month", T.StringType())]
-)
+def count_orders(seen: DataFrame) -> DataFrame:
+    """Orders per day, from distinct (order_id, day) rows."""
+    return seen.groupBy("day").agg(F.count("*").alias("orders"))
 
 
 def daily_order_counts(
     spark: SparkSession, source: str, table: str, checkpoint: str, available_now: bool = True, max_files: int | None = None
 ) -> StreamingQuery:
-    """Distinct orders per UTC day, kept current in ``table`` as rows arrive.
+    """Publish the distinct orders of each UTC day to ``table`` once the day is complete.
 
-    Every (day, order) pair ever seen is kept in state, so a row counts
-    however late it arrives and a re-sent row never counts twice. Each batch
-    upserts the days it changed.
+    The (order, day) pairs seen so far lie in ``<table>_seen``. A row that arrives after its day was
+    published counts too, and the day is published again.
     """
-    _prepare(spark)
-    pairs = read_stream(spark, source, ORDERS, max_files).select(utc_day("order_date").alias("day"), "order_id")
-    counts = pairs.dropDuplicates(["day", "order_id"]).groupBy("day").agg(F.count(F.lit(1)).alias("orders"))
-
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
-        rows = batch.withColumn("month", F.date_format("day", "yyyy-MM"))
-        upsert_partitions(rows, table, ["day"], "month", DAILY_COUNTS_SCHEMA)
+    rows = read_stream(spark, source, ORDERS, max_files).select("order_id", utc_day("order_date").alias("day"))
 
-    return _writer(counts, checkpoint, available_now, "update").foreachBatch(upsert).start()
+    def count(batch: DataFrame, number: int) -> None:
+        add_unseen(batch, f"{table}_seen", ORDER_DAYS_SCHEMA, number)
+        seen = read_batches(batch.sparkSession, f"{table}_seen", ORDER_DAYS_SCHEMA).where(F.col("batch") <= number)
+        publish_complete_days(seen, table, DAILY_COUNTS_SCHEMA, number, SETTLE_DAYS, count_orders)
 
+    return _start(rows, checkpoint, available_now, count)
 
-# --- hourly payment attempts -----------------------------------------------
 
+PAYMENT_DAYS_SCHEMA = T.StructType([*PAYMENT.read_schema.fields, T.StructField("day", T.DateType())])
 HOURLY_SCHEMA = T.StructType(
     [
         T.StructField("window_start", T.TimestampType()),
@@ -137,64 +124,61 @@ HOURLY_SCHEMA = T.StructType(
 )
 
 
+def count_attempts(seen: DataFrame) -> DataFrame:
+    """Attempts and approvals per UTC hour and payment method, from distinct payment rows."""
+    return seen.groupBy("day", utc_hour_start("payment_date").alias("window_start"), "payment_method").agg(
+        F.count("*").alias("attempts"), F.count_if(F.col("payment_status") == "APPROVED").alias("approved")
+    )
+
+
 def hourly_payment_attempts(
     spark: SparkSession, source: str, table: str, checkpoint: str, available_now: bool = True, max_files: int | None = None
 ) -> StreamingQuery:
-    """Attempts and approvals per UTC hour and payment method, upserted per batch."""
-    _prepare(spark)
-    rows = read_stream(spark, source, PAYMENT, max_files).dropDuplicates()
-    counts = rows.groupBy(utc_hour_start("payment_date").alias("window_start"), "payment_method").agg(
-        F.count(F.lit(1)).alias("attempts"),
-        F.sum(F.when(F.col("payment_status") == F.lit("APPROVED"), 1).otherwise(0)).cast("bigint").alias("approved"),
-    )
+    """Publish attempts and approvals per hour and method to ``table``, a complete day at a time."""
+    rows = read_stream(spark, source, PAYMENT, max_files).withColumn("day", utc_day("payment_date"))
 
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
-        upsert_partitions(
-            batch.withColumn("day", utc_day("window_start")),
-            table,
-            ["window_start", "payment_method"],
-            "day",
-            HOURLY_SCHEMA,
-        )
+    def count(batch: DataFrame, number: int) -> None:
+        add_unseen(batch, f"{table}_seen", PAYMENT_DAYS_SCHEMA, number)
+        seen = read_batches(batch.sparkSession, f"{table}_seen", PAYMENT_DAYS_SCHEMA).where(F.col("batch") <= number)
+        publish_complete_days(seen, table, HOURLY_SCHEMA, number, SETTLE_DAYS, count_attempts)
 
-    return _writer(counts, checkpoint, available_now, "update").foreachBatch(upsert).start()
+    return _start(rows, checkpoint, available_now, count)
 
 
-def read_hourly(spark: SparkSession, table: str) -> DataFrame:
-    """The hourly table; the null method is a group of its own (keys compare null-safe)."""
-    return spark.read.schema(HOURLY_SCHEMA).parquet(table).drop("day")
+def close_windows(spark: SparkSession, table: str, seen_schema: T.StructType, schema: T.StructType, count) -> DataFrame:
+    """Publish the days still open, once everything has arrived, and return the whole table."""
+    seen = read_batches(spark, f"{table}_seen", seen_schema)
+    last = seen.agg(F.max("batch")).first()[0]
+    if last is not None:
+        publish_complete_days(seen, table, schema, last, None, count)
+    return latest_published(spark, table, schema)
 
 
 # --- dropping re-deliveries ------------------------------------------------
 
+ORDER_ROWS_SCHEMA = T.StructType([*ORDERS.read_schema.fields, T.StructField("day", T.DateType())])
+
+
 def dedupe_orders(
-    spark: SparkSession,
-    source: str,
-    table: str,
-    checkpoint: str,
-    available_now: bool = True,
-    max_files: int | None = None,
-    redelivery_within: str | None = None,
+    spark: SparkSession, source: str, table: str, checkpoint: str, available_now: bool = True, max_files: int | None = None
 ) -> StreamingQuery:
-    """Pass each distinct order row once.
+    """Pass each distinct order row once, however late it is delivered again.
 
-    With ``redelivery_within`` (for example ``'7 days'``) a row's state is
-    forgotten once the watermark passes it by that much; without it every
-    distinct row is remembered, which is exact for re-deliveries of any age.
+    A day's earlier rows are read only when rows of that day arrive, so nothing is remembered for the others.
     """
-    _prepare(spark)
-    rows = read_stream(spark, source, ORDERS, max_files)
-    if redelivery_within:
-        rows = rows.withWatermark("order_date", redelivery_within).dropDuplicatesWithinWatermark()
-    else:
-        rows = rows.dropDuplicates()
-    return _writer(rows, checkpoint, available_now).format("parquet").start(table)
+    rows = read_stream(spark, source, ORDERS, max_files).withColumn("day", utc_day("order_date"))
+    return _start(rows, checkpoint, available_now, lambda batch, n: add_unseen(batch, table, ORDER_ROWS_SCHEMA, n))
 
 
 # --- buying sessions --------------------------------------------------------
 
 TRIPLES_SCHEMA = T.StructType(
-    [T.StructField("order_id", T.LongType()), T.StructField("customer_id", T.LongType()), T.StructField("order_date", T.TimestampType())]
+    [
+        T.StructField("order_id", T.LongType()),
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("order_date", T.TimestampType()),
+        T.StructField("day", T.DateType()),
+    ]
 )
 
 
@@ -202,14 +186,12 @@ def order_triples(
     spark: SparkSession, source: str, table: str, checkpoint: str, available_now: bool = True, max_files: int | None = None
 ) -> StreamingQuery:
     """Store each distinct (order, customer, time) once, for sessionising."""
-    _prepare(spark)
     rows = (
         read_stream(spark, source, ORDERS, max_files)
         .where(F.col("customer_id").isNotNull())
-        .select("order_id", "customer_id", "order_date")
-        .dropDuplicates()
+        .select("order_id", "customer_id", "order_date", utc_day("order_date").alias("day"))
     )
-    return _writer(rows, checkpoint, available_now).format("parquet").start(table)
+    return _start(rows, checkpoint, available_now, lambda batch, n: add_unseen(batch, table, TRIPLES_SCHEMA, n))
 
 
 def sessions(triples: DataFrame, gap_seconds: int = 1800, chunk_seconds: int = 3600) -> DataFrame:
@@ -251,6 +233,29 @@ def sessions(triples: DataFrame, gap_seconds: int = 1800, chunk_seconds: int = 3
 
 # --- orders joined with their payments ----------------------------------------
 
+PAIRS_SCHEMA = T.StructType(
+    [
+        T.StructField("order_id", T.LongType()),
+        T.StructField("payment_id", T.LongType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("payment_status", T.StringType()),
+        T.StructField("delay_seconds", T.DoubleType()),
+        T.StructField("day", T.DateType()),
+    ]
+)
+PAIRED_WITHIN_DAYS = 3
+
+
+def pair_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Each payment attempt with the rows of its order from at most three days before."""
+    o, p = orders.alias("o"), payments.alias("p")
+    delay = F.unix_micros("p.payment_date") - F.unix_micros("o.order_date")
+    within = delay.between(0, PAIRED_WITHIN_DAYS * 86_400_000_000)
+    return o.join(p, (F.col("o.order_id") == F.col("p.order_id")) & within).select(
+        "o.order_id", "p.payment_id", "o.status", "p.payment_status", (delay / 1_000_000.0).alias("delay_seconds"), "p.day"
+    )
+
+
 def join_orders_payments(
     spark: SparkSession,
     orders_source: str,
@@ -258,60 +263,45 @@ def join_orders_payments(
     table: str,
     checkpoint: str,
     available_now: bool = True,
-    lateness: str = "7 days",
     max_files: int | None = None,
 ) -> StreamingQuery:
     """Pair each payment attempt with its order rows when it falls within three days of the order.
 
-    Both sides carry a watermark, and the time bound in the join condition
-    lets the engine drop an order once no payment within three days can
-    still arrive, and a payment once no matching order can; state is bounded
-    on both sides. Rows later than ``lateness`` behind the newest event time
-    are not paired.
+    Both sources are read as one stream, so that a batch holds a part of each. New orders are joined with all
+    payments so far of their day and the three days after it, and new payments with the
+    earlier orders of their day and the three days before it. Only those days are read back.
     """
-    _prepare(spark)
-    o = (
-        read_stream(spark, orders_source, ORDERS, max_files)
-        .withWatermark("order_date", lateness)
-        .dropDuplicatesWithinWatermark()
-        .select("order_id", "order_date", "status")
-    )
-    p = (
-        read_stream(spark, payments_source, PAYMENT, max_files)
-        .withWatermark("payment_date", lateness)
-        .dropDuplicatesWithinWatermark()
-        .select(F.col("order_id").alias("p_order_id"), "payment_id", "payment_date", "payment_status")
-    )
-    cond = (
-        (F.col("order_id") == F.col("p_order_id"))
-        & (F.col("payment_date") >= F.col("order_date"))
-        & (F.col("payment_date") <= F.col("order_date") + F.expr("INTERVAL 3 DAYS"))
-    )
-    pairs = o.join(p, cond, "inner").select(
-        "order_id",
-        "payment_id",
-        "status",
-        "payment_status",
-        ((F.unix_micros("payment_date") - F.unix_micros("order_date")) / F.lit(1_000_000.0)).alias("delay_seconds"),
-    )
-    return _writer(pairs, checkpoint, available_now).format("parquet").start(table)
+    orders = read_stream(spark, orders_source, ORDERS, max_files).withColumn("day", utc_day("order_date"))
+    payments = read_stream(spark, payments_source, PAYMENT, max_files).withColumn("day", utc_day("payment_date"))
+    either = orders.select(F.struct("*").alias("o")).unionByName(payments.select(F.struct("*").alias("p")), allowMissingColumns=True)
+
+    def pair(batch: DataFrame, number: int) -> None:
+        session = batch.sparkSession
+        add_unseen(batch.where("o is not null").select("o.*"), f"{table}_orders", ORDER_ROWS_SCHEMA, number)
+        add_unseen(batch.where("p is not null").select("p.*"), f"{table}_payments", PAYMENT_DAYS_SCHEMA, number)
+        all_orders = read_batches(session, f"{table}_orders", ORDER_ROWS_SCHEMA).where(F.col("batch") <= number)
+        all_payments = read_batches(session, f"{table}_payments", PAYMENT_DAYS_SCHEMA).where(F.col("batch") <= number)
+        new_orders, new_payments = (rows.where(F.col("batch") == number) for rows in (all_orders, all_payments))
+        near = [timedelta(days=i) for i in range(PAIRED_WITHIN_DAYS + 1)]
+        later = {day + i for day in days_of(new_orders) for i in near}
+        before = {day - i for day in days_of(new_payments) for i in near}
+        pairs = pair_payments(new_orders, on_days(all_payments, later)).unionByName(
+            pair_payments(on_days(all_orders.where(F.col("batch") < number), before), new_payments)
+        )
+        write_batch(pairs, table, number)
 
-
-PAIRS_SCHEMA = T.StructType(
-    [
-        T.StructField("order_id", T.LongType()),
-        T.StructField("payment_id", T.LongType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("payment_status", T.StringType()),
-        T.StructField("delay_seconds", T.DoubleType()),
-    ]
-)
+    return _start(either, checkpoint, available_now, pair)
 
 
 # --- runners over an extract folder ---------------------------------------
 # Each runner streams the extract as it stands until no file is left, then
 # returns the written table.
 
+def _extract(folder: str, name: str) -> str:
+    """A pattern for one extract, as streams read folders or patterns but no single file."""
+    return f"{folder}/{name}.parque[t]"
+
+
 def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
     base = work_dir(spark, name)
     return f"{base}/table", f"{base}/_checkpoint"
@@ -319,40 +309,40 @@ def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
 
 def run_stream_orders_to_partitioned_table(spark: SparkSession, folder: str) -> DataFrame:
     table, ckpt = _paths(spark, "stream_orders_monthly")
-    orders_to_partitioned_table(spark, f"{folder}/purchase_order.parquet", table, ckpt).awaitTermination()
-    return spark.read.schema(MONTHLY_ORDERS_SCHEMA).parquet(table)
+    orders_to_partitioned_table(spark, _extract(folder, "purchase_order"), table, ckpt).awaitTermination()
+    return read_batches(spark, table, MONTHLY_ORDERS_SCHEMA).drop("batch")
 
 
 def run_stream_daily_order_counts(spark: SparkSession, folder: str) -> DataFrame:
     table, ckpt = _paths(spark, "stream_daily_counts")
-    daily_order_counts(spark, f"{folder}/purchase_order.parquet", table, ckpt).awaitTermination()
-    return spark.read.schema(DAILY_COUNTS_SCHEMA).parquet(table).select("day", "orders")
+    daily_order_counts(spark, _extract(folder, "purchase_order"), table, ckpt).awaitTermination()
+    return close_windows(spark, table, ORDER_DAYS_SCHEMA, DAILY_COUNTS_SCHEMA, count_orders)
 
 
 def run_stream_hourly_payment_attempts(spark: SparkSession, folder: str) -> DataFrame:
     table, ckpt = _paths(spark, "stream_hourly_payments")
-    hourly_payment_attempts(spark, f"{folder}/order_payment.parquet", table, ckpt).awaitTermination()
-    return read_hourly(spark, table)
+    hourly_payment_attempts(spark, _extract(folder, "order_payment"), table, ckpt).awaitTermination()
+    return close_windows(spark, table, PAYMENT_DAYS_SCHEMA, HOURLY_SCHEMA, count_attempts).drop("day")
 
 
 def run_stream_dedupe_orders(spark: SparkSession, folder: str) -> DataFrame:
     table, ckpt = _paths(spark, "stream_dedupe")
-    dedupe_orders(spark, f"{folder}/purchase_order.parquet", table, ckpt).awaitTermination()
-    return spark.read.schema(ORDERS.read_schema).parquet(table)
+    dedupe_orders(spark, _extract(folder, "purchase_order"), table, ckpt).awaitTermination()
+    return read_batches(spark, table, ORDERS.read_schema).drop("month", "batch")
 
 
 def run_stream_order_sessions(spark: SparkSession, folder: str) -> DataFrame:
     table, ckpt = _paths(spark, "stream_sessions")
-    order_triples(spark, f"{folder}/purchase_order.parquet", table, ckpt).awaitTermination()
-    return sessions(spark.read.schema(TRIPLES_SCHEMA).parquet(table))
+    order_triples(spark, _extract(folder, "purchase_order"), table, ckpt).awaitTermination()
+    return sessions(read_batches(spark, table, TRIPLES_SCHEMA))
 
 
 def run_stream_join_orders_payments(spark: SparkSession, folder: str) -> DataFrame:
     table, ckpt = _paths(spark, "stream_join")
     join_orders_payments(
-        spark, f"{folder}/purchase_order.parquet", f"{folder}/order_payment.parquet", table, ckpt
+        spark, _extract(folder, "purchase_order"), _extract(folder, "order_payment"), table, ckpt
     ).awaitTermination()
-    return spark.read.schema(PAIRS_SCHEMA).parquet(table)
+    return read_batches(spark, table, PAIRS_SCHEMA).drop("day", "month", "batch")
 
 
 # --- the final tables in SQL ----------------------------------------------

@@ -2,26 +2,9 @@ import os
 
 import pytest
 
+from shop_helpers import data_dir
 from tendero.session import build_session
 
-SHOP_TABLES = [
-    "shopper",
-    "catalog_product",
-    "purchase_order",
-    "order_line",
-    "order_line_dated",
-    "order_payment",
-]
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     os.environ.setdefault("TZ", "UTC")

@@ -5,11 +5,27 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import os
 from collections import Counter
 
 import duckdb
 
-from conftest import SHOP_TABLES
+SHOP_TABLES = [
+    "shopper",
+    "catalog_product",
+    "purchase_order",
+    "order_line",
+    "order_line_dated",
+    "order_payment",
+]
+
+
+def data_root() -> str:
+    return os.environ["TEST_DATA_DIR"]
+
+
+def data_dir(name: str) -> str:
+    return os.path.join(data_root(), name)
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

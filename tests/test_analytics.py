@@ -4,7 +4,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import types as T
 
-from helpers import check_against_sql
+from shop_helpers import check_against_sql
 from tendero.plans import analytics as A
 from tendero.sources.tables import Extracts
 

@@ -3,7 +3,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import check_against_sql
+from shop_helpers import check_against_sql
 from tendero.plans import generate as G
 
 CASES = [

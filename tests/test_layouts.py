@@ -4,7 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import assert_same_rows, check_against_sql, duck, rows_of_spark, rows_of_sql
+from shop_helpers import assert_same_rows, check_against_sql, duck, rows_of_spark, rows_of_sql
 from tendero.plans import analytics as A
 from tendero.plans import layouts as L
 from tendero.plans import search as S

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from shop_helpers import data_dir
 from tendero.plans import models as M
 from tendero.sources.tables import Extracts
 

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import check_against_sql
+from shop_helpers import check_against_sql
 from tendero.plans import reports as R
 
 CASES = [
@@ -30,7 +30,7 @@ def test_matches_sql(spark, folder, name, job, sql):
 
 
 def test_frequent_pairs_with_low_threshold(spark, small):
-    from helpers import duck, rows_of_spark, rows_of_sql, assert_same_rows
+    from shop_helpers import duck, rows_of_spark, rows_of_sql, assert_same_rows
     from tendero.sources.tables import Extracts
 
     got = R.frequently_bought_together(Extracts(spark, small).order_line, min_orders=2)

@@ -3,7 +3,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from helpers import duck
+from shop_helpers import duck
 from tendero.plans import sketches as SK
 from tendero.sources.tables import Extracts
 
