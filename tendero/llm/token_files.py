@@ -83,6 +83,7 @@ def _shard_writer(root: str, vocabulary: str, end_id: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, folder = fs.FileSystem.from_uri(root)
         encoder, name = shared_encoder(vocabulary), uuid.uuid4().hex
+        store.create_dir(folder)
         end, counts, ids = np.array([end_id], encoder.dtype).tobytes(), [], []
         with store.open_output_stream(f"{folder}/{name}.ids") as out:
             for batch in batches:

@@ -151,6 +151,7 @@ class BundleReader:
 def _writer(root: str, date: str):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, folder = fs.FileSystem.from_uri(root)
+        store.create_dir(folder)
         name, writer = f"{uuid.uuid4().hex}.warc.zst", None
         for batch in batches:
             if not batch.num_rows:
