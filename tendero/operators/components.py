@@ -41,14 +41,14 @@ def _label_sum(labels: DataFrame):
     return labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, id_col: str = "id", max_rounds: int = 100) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame, id_col: str = "id") -> DataFrame:
     """(id, component) where component is the smallest id connected to ``id``."""
     checkpoint_root(vertices.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.distinct().checkpoint(eager=True)
     labels = vertices.select(F.col(id_col).alias("v"), F.col(id_col).alias("label")).distinct().checkpoint(eager=True)
     total = _label_sum(labels)
-    for _ in range(max_rounds):
+    while True:
         offered = both.join(labels, both.src == labels.v).select(F.col("dst").alias("v"), "label")
         stepped = labels.unionByName(offered).groupBy("v").agg(F.min("label").alias("label"))
         # A label is a vertex of the same component, so its own label may be taken too.
@@ -61,8 +61,5 @@ def connected_components(vertices: DataFrame, edges: DataFrame, id_col: str = "i
         new_total = _label_sum(labels_next)
         labels = labels_next
         if new_total == total:
-            break
+            return labels.select(F.col("v").alias(id_col), F.col("label").alias("component"))
         total = new_total
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    return labels.select(F.col("v").alias(id_col), F.col("label").alias("component"))

@@ -146,10 +146,11 @@ def _holt(y: np.ndarray, alpha: float, beta: float, phi: float) -> tuple[float,
 SMOOTHING_GRID = [(a, b, phi) for a in (0.05, 0.1, 0.2, 0.3, 0.5) for b in (0.0, 0.05, 0.1) for phi in (0.8, 0.9, 0.98)]
 
 
-def _forecast_category(horizon: int):
+def _forecast_category(horizon: int, last_week):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("week")
-        full = pd.date_range(pdf["week"].min(), pdf["week"].max(), freq="7D")
+        # A category that stopped selling has sold nothing since, up to the last week of the data.
+        full = pd.date_range(pdf["week"].min(), last_week, freq="7D")
         series = pdf.set_index(pd.to_datetime(pdf["week"]))["units"].reindex(full, fill_value=0.0)
         y = series.to_numpy(dtype=float)
         alpha, beta, phi = min(SMOOTHING_GRID, key=lambda g: _holt(y, *g)[2]) if len(y) > 2 else (0.5, 0.0, 0.9)
@@ -175,7 +176,8 @@ def forecast_weekly_demand(weekly: DataFrame, horizon: int = 4) -> DataFrame:
     The smoothing weights are chosen per category by one-step-ahead error on
     its own history.
     """
-    return weekly.groupBy("category").applyInPandas(_forecast_category(horizon), FORECAST_SCHEMA)
+    last_week = weekly.agg(F.max("week")).first()[0]
+    return weekly.groupBy("category").applyInPandas(_forecast_category(horizon, last_week), FORECAST_SCHEMA)
 
 
 def run_weekly_category_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:

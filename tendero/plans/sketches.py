@@ -2,17 +2,18 @@
 quantiles and heavy hitters.
 
 Each estimate comes from a mergeable summary built per task and combined in
-the shuffle: HyperLogLog++ registers for distinct counts, Greenwald-Khanna
+the shuffle: theta sketches for distinct counts, Greenwald-Khanna
 summaries for quantiles, and per-task top-k counters for heavy hitters. The
 shuffled data is bounded by the summary size, not by the data.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,37 +21,22 @@ from tendero.functions.periods import utc_month
 from tendero.session import checkpoint_root
 from tendero.sources.tables import Extracts
 
-# Relative standard error of the distinct-count registers (about 16k registers).
-HLL_RSD = 0.01
+# Distinct-count sketches keep up to 2^16 values: exact until then, within about 0.4% beyond.
+THETA_LOG_SIZE = 16
 # Percentile summaries keep about 1/accuracy rank error.
 PERCENTILE_ACCURACY = 10_000
 
 
-def approx_distinct_buyers_by_month(orders: DataFrame, exact_below: int = 1000) -> DataFrame:
-    """Per UTC month: exact distinct orders and an estimate of distinct buyers.
+def estimated_distinct(value: Column) -> Column:
+    """Aggregate estimate of the distinct non-null values, exact for small sets."""
+    sketch = F.theta_sketch_agg(value.cast("string"), THETA_LOG_SIZE)
+    return F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("bigint")
 
-    Months whose estimate is small are recounted exactly; only those months'
-    (month, customer) pairs are read again, so the estimate is exact where
-    an error would be large relative to the count.
-    """
-    o = orders.select(utc_month("order_date").alias("month"), "order_id", "customer_id")
-    est = o.groupBy("month").agg(
-        F.countDistinct("order_id").alias("orders"),
-        F.approx_count_distinct("customer_id", HLL_RSD).alias("buyers_estimate"),
-    )
-    checkpoint_root(orders.sparkSession)
-    est = est.checkpoint(eager=True)
-    # One row per month with a small estimate reaches the driver.
-    small = [r.month for r in est.where(F.col("buyers_estimate") < F.lit(exact_below)).select("month").collect()]
-    if not small:
-        return est
-    exact = (
-        o.where(F.col("month").isin(*small))
-        .groupBy("month")
-        .agg(F.countDistinct("customer_id").alias("exact"))
-    )
-    return est.join(exact, "month", "left").select(
-        "month", "orders", F.coalesce("exact", "buyers_estimate").cast("bigint").alias("buyers_estimate")
+
+def approx_distinct_buyers_by_month(orders: DataFrame) -> DataFrame:
+    """Per UTC month: exact distinct orders and an estimate of distinct buyers, in one scan."""
+    return orders.groupBy(utc_month("order_date").alias("month")).agg(
+        F.countDistinct("order_id").alias("orders"), estimated_distinct(F.col("customer_id")).alias("buyers_estimate")
     )
 
 
@@ -85,44 +71,41 @@ def approx_payment_delay_percentiles(payment: DataFrame, orders: DataFrame, prob
     )
 
 
-TOP_COUNTERS = 2000
-
 _COUNTER_SCHEMA = T.StructType([T.StructField("product_id", T.LongType()), T.StructField("lines", T.LongType())])
 
 
-def _partition_top_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Top ``TOP_COUNTERS`` products of one task by line count, plus the task's row total.
+def _partition_top_counts(counters: int):
+    """Top ``counters`` products of one task by line count, plus the task's row total.
 
-    Any product left out has at most n/(k+1) lines in this task, which bounds
-    the undercount of every merged estimate by N/(k+1). The total travels as
-    the row with a null product id.
+    Any product left out has at most n/(counters + 1) lines in this task, which bounds the
+    undercount of every merged estimate by N/(counters + 1). The total travels as the row
+    with a null product id.
     """
-    counts: pd.Series | None = None
-    total = 0
-    for b in batches:
-        total += len(b)
-        c = b["product_id"].value_counts()
-        counts = c if counts is None else counts.add(c, fill_value=0)
-    rows = pd.DataFrame({"product_id": pd.Series([], dtype="Int64"), "lines": pd.Series([], dtype="int64")})
-    if counts is not None and len(counts):
-        top = counts.sort_values(ascending=False).head(TOP_COUNTERS)
-        rows = pd.DataFrame({"product_id": top.index.astype("int64"), "lines": top.values.astype("int64")})
-    totals = pd.DataFrame({"product_id": pd.array([None], dtype="Int64"), "lines": [total]})
-    yield pd.concat([rows.astype({"product_id": "Int64"}), totals], ignore_index=True)
+
+    def top_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts, total = pd.Series(dtype="int64"), 0
+        for b in batches:
+            total += len(b)
+            counts = counts.add(b["product_id"].value_counts(), fill_value=0)
+        top = counts.nlargest(counters)
+        rows = {"product_id": [*top.index.astype("int64"), None], "lines": [*top.astype("int64"), total]}
+        yield pd.DataFrame(rows).astype({"product_id": "Int64", "lines": "int64"})
+
+    return top_counts
 
 
 def approx_top_products(order_line: DataFrame, share: float = 0.01) -> DataFrame:
     """Products holding at least ``share`` of all order lines, with estimated line counts.
 
-    One pass: each task keeps its own top counters, and the counters are
-    summed per product in the shuffle. Estimates undercount by at most
-    N/(k+1) (k = 2000 counters, so under 0.0005 N); a product is reported when
-    its estimate reaches (share - 0.0005) of N, so every product with at least
-    ``share`` is found and none below 0.9 ``share`` is.
+    One pass: each task keeps its own top counters, and the counters are summed per product
+    in the shuffle. With 20 / share counters, and 2000 at least, estimates undercount by under
+    0.05 ``share`` N and 0.0005 N. A product is reported when its estimate reaches ``share``
+    N less that slack, so every product with at least ``share`` is found and none below 0.9 ``share`` is.
     """
+    counters = max(2000, math.ceil(20 / share))
     merged = (
         order_line.select("product_id")
-        .mapInPandas(_partition_top_counts, _COUNTER_SCHEMA)
+        .mapInPandas(_partition_top_counts(counters), _COUNTER_SCHEMA)
         .groupBy("product_id")
         .agg(F.sum("lines").alias("lines"))
     )
@@ -130,8 +113,7 @@ def approx_top_products(order_line: DataFrame, share: float = 0.01) -> DataFrame
     merged = merged.checkpoint(eager=True)
     n = merged.where(F.col("product_id").isNull()).select("lines").first()
     total = int(n.lines) if n and n.lines is not None else 0
-    slack = total / (TOP_COUNTERS + 1)
-    threshold = share * total - slack
+    threshold = share * total - total / (counters + 1)
     return merged.where(F.col("product_id").isNotNull() & (F.col("lines") >= F.lit(threshold))).select(
         "product_id", F.col("lines").cast("bigint").alias("lines_estimate")
     )

@@ -7,7 +7,6 @@ and they outlive a lost executor. A fresh sub-folder is taken per run.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -49,33 +48,24 @@ def ensure_settings(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the cluster.
+    """The shared checkpoint folder that the session names in ``spark.checkpoint.dir``.
 
-    Read from the session; only when the cluster names none (local runs and
-    tests) is a private folder created and registered.
+    A local session that names none gets a private folder. On a cluster every machine would
+    see a folder of its own there, so that is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        sc.setCheckpointDir(conf)
-        return sc.getCheckpointDir() or conf
-    local = tempfile.mkdtemp(prefix="tendero-ckpt-")
-    sc.setCheckpointDir(local)
-    return sc.getCheckpointDir() or local
-
-
-def _strip_scheme(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="tendero-ckpt-")
+    sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir() or folder
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the shared checkpoint root for one job run."""
-    root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/tendero/{name}-{uuid.uuid4().hex[:12]}"
-    local = _strip_scheme(path)
-    if local.startswith("/"):
-        os.makedirs(local, exist_ok=True)
-    return path
+    """The path of a new, unique folder under the shared checkpoint root for one job run."""
+    return f"{checkpoint_root(spark).rstrip('/')}/tendero/{name}-{uuid.uuid4().hex[:12]}"

@@ -11,23 +11,18 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tendero.sources.tables import read_or_empty
+
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All batches under ``path`` with their ``month`` and ``batch`` columns; no rows before the first one."""
     stored = [f for f in schema.fields if f.name != "month"]
     full = T.StructType([*stored, T.StructField("month", T.StringType()), T.StructField("batch", T.LongType())])
-    try:
-        return spark.read.schema(full).parquet(path)
-    except AnalysisException as error:
-        # Any other failure must stop the job: taken for an empty table, it would let rows in twice.
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], full)
+    return read_or_empty(spark, path, full)
 
 
 def write_batch(rows: DataFrame, path: str, number: int) -> None:

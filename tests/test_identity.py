@@ -73,5 +73,5 @@ def test_long_chain_with_large_ids(spark):
     shuffled = ids[::2] + ids[1::2]
     edges = spark.createDataFrame([(shuffled[i], shuffled[i + 1]) for i in range(len(shuffled) - 1)], "src bigint, dst bigint")
     vertices = spark.createDataFrame([(i,) for i in ids + [5]], "id bigint")
-    got = {r.id: r.component for r in connected_components(vertices, edges, "id", max_rounds=20).collect()}
+    got = {r.id: r.component for r in connected_components(vertices, edges, "id").collect()}
     assert got == {**{i: base for i in ids}, 5: 5}

@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 
 import numpy as np
@@ -29,7 +30,7 @@ def test_forecast_beats_last_week_on_held_out_weeks(spark):
     x = Extracts(spark, data_dir("sf0.01"))
     weekly = M.weekly_units(x.order_line, x.purchase_order, x.catalog_product).cache()
     last = weekly.agg(F.max("week")).first()[0]
-    cutoff = last - __import__("datetime").timedelta(days=7 * 4)
+    cutoff = last - dt.timedelta(days=7 * 4)
     history = weekly.where(F.col("week") <= F.lit(cutoff))
     actual = {(r.category, r.week): r.units for r in weekly.where(F.col("week") > F.lit(cutoff)).collect()}
     fc = M.forecast_weekly_demand(history, horizon=4).collect()
@@ -41,3 +42,14 @@ def test_forecast_beats_last_week_on_held_out_weeks(spark):
             err_naive.append(abs(naive[r.category] - actual[(r.category, r.week)]))
     assert len(err_model) >= 20
     assert np.mean(err_model) <= np.mean(err_naive)
+
+
+def test_forecast_starts_after_the_last_week_of_the_data(spark):
+    # One category stopped selling early in these made-up weeks.
+    monday = dt.date(2024, 1, 1)
+    rows = [("on", monday + dt.timedelta(weeks=i), 10.0) for i in range(12)]
+    rows += [("ended", monday + dt.timedelta(weeks=i), 10.0) for i in range(4)]
+    fc = M.forecast_weekly_demand(spark.createDataFrame(rows, "category string, week date, units double"), horizon=2).collect()
+    after = [monday + dt.timedelta(weeks=i) for i in (12, 13)]
+    assert sorted((r.category, r.week) for r in fc) == [(c, w) for c in ("ended", "on") for w in after]
+    assert max(r.forecast_units for r in fc if r.category == "ended") < 10

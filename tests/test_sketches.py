@@ -1,6 +1,7 @@
 import bisect
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from shop_helpers import duck
@@ -60,14 +61,15 @@ def test_payment_delay_percentiles(spark, folder):
         assert _rank_ok(vals, r.delay_seconds, r.p)
 
 
-def test_top_products_bounds(spark, folder):
-    got = {r.product_id: r.lines_estimate for r in SK.run_approx_top_products(spark, folder).collect()}
+@pytest.mark.parametrize("share", [0.01, 0.002, 0.001])
+def test_top_products_bounds(spark, folder, share):
+    got = {r.product_id: r.lines_estimate for r in SK.approx_top_products(Extracts(spark, folder).order_line, share).collect()}
     counts = dict(duck(folder).execute("SELECT product_id, count(*) FROM order_line GROUP BY 1").fetchall())
     n = sum(counts.values())
     for pid, c in counts.items():
-        if c >= 0.01 * n:
+        if c >= share * n:
             assert pid in got
-        if c < 0.009 * n:
+        if c < 0.9 * share * n:
             assert pid not in got
     for pid, est in got.items():
         assert abs(est - counts[pid]) <= 0.001 * n
