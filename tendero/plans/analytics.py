@@ -143,6 +143,23 @@ def top_cities_for_category(
     return _top(per_city, "total_revenue", "city", k)
 
 
+def top_cities_from_copies(
+    shopper: DataFrame, orders: DataFrame, lines: DataFrame, category_ids: DataFrame, year: int = 2024, k: int = 5
+) -> DataFrame:
+    """As ``top_cities_for_category``, from lines free of repeats and the ids of one category's products."""
+    year_orders = orders.where(in_range("order_date", year_bounds(year))).select("order_id", "customer_id").distinct()
+    per_order = (
+        lines.join(category_ids, "product_id", "left_semi").groupBy("order_id").agg(F.sum(line_revenue()).alias("revenue"))
+    )
+    per_customer = per_order.join(year_orders, "order_id").groupBy("customer_id").agg(F.sum("revenue").alias("revenue"))
+    per_city = (
+        per_customer.join(shopper.select("customer_id", "city").distinct(), "customer_id")
+        .groupBy("city")
+        .agg(F.sum("revenue").cast(MONEY_SUM).alias("total_revenue"))
+    )
+    return _top(per_city, "total_revenue", "city", k)
+
+
 TOP_CITIES_FOR_CATEGORY_SQL = """
 WITH items AS (SELECT DISTINCT * FROM order_line),
 orders_y AS (
@@ -195,7 +212,8 @@ GROUP BY s.city
 
 def units_per_product(order_line: DataFrame) -> DataFrame:
     """Units sold per product over distinct lines (partial sums before the shuffle)."""
-    return order_line.distinct().groupBy("product_id").agg(F.sum("quantity").alias("units"))
+    lines = order_line.select("order_item_id", "product_id", "quantity").distinct()
+    return lines.groupBy("product_id").agg(F.sum("quantity").alias("units"))
 
 
 def top_products_by_name(order_line: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
@@ -385,12 +403,13 @@ def revenue_by_status_dated_lines(orders: DataFrame, dated_lines: DataFrame, mon
     its partition) before any join.
     """
     start, end = month_days(month)
-    statuses = _month_statuses(orders, month)
-    per_order = (
-        dated_lines.where((F.col("order_date") >= F.lit(start)) & (F.col("order_date") < F.lit(end)))
-        .groupBy("order_id")
-        .agg(F.sum(line_revenue()).alias("revenue"))
-    )
+    lines = dated_lines.where((F.col("order_date") >= F.lit(start)) & (F.col("order_date") < F.lit(end)))
+    return revenue_per_status(_month_statuses(orders, month), lines)
+
+
+def revenue_per_status(statuses: DataFrame, lines: DataFrame) -> DataFrame:
+    """Revenue of ``lines`` per status, over distinct (order_id, status) pairs; summed per order before the join."""
+    per_order = lines.groupBy("order_id").agg(F.sum(line_revenue()).alias("revenue"))
     return (
         per_order.join(statuses, "order_id")
         .groupBy("status")

@@ -25,8 +25,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tendero.functions.periods import utc_day
-from tendero.plans.analytics import ORDER_COLUMNS
+from tendero.functions.periods import month_days, utc_day
+from tendero.plans.analytics import ORDER_COLUMNS, revenue_per_status, top_cities_from_copies
 from tendero.session import ensure_settings, work_dir
 from tendero.sources.tables import DATED_ORDER_ITEM, DATED_ORDERS, NARROW_MONEY, Extracts
 
@@ -127,13 +127,14 @@ def write_range_partitioned(
 ) -> None:
     """Write ``df`` with one folder per period; rewriting replaces only the periods written.
 
-    Rows are range-partitioned on (period, date) before the write, so a large
-    period is spread over several tasks and files, each covering a date slice.
+    Rows are range-partitioned on (period, date) before the write, so a large period is
+    spread over several tasks and files, each covering a date slice. A hash of the row comes
+    last in the range key, so one busy day, or all rows without a date, can be spread too.
     """
     ensure_settings(df.sparkSession)
     laid = df.withColumn("period", period_of(F.col(date_col), ranges))
     (
-        laid.repartitionByRange("period", date_col)
+        laid.repartitionByRange("period", date_col, F.xxhash64(*df.columns))
         .sortWithinPartitions("period", date_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -413,6 +414,28 @@ def run_write_category_product_ids(spark: SparkSession, folder: str) -> DataFram
     return spark.read.schema(T.StructType([T.StructField("product_id", T.LongType())])).parquet(out)
 
 
+def revenue_by_status_partitioned(spark: SparkSession, orders_path: str, lines_path: str, month: str = "2024-06") -> DataFrame:
+    """Item revenue per order status for one month, reading only that month's ranges of both stored tables."""
+    days = month_days(month)
+    orders = read_date_range(spark, orders_path, DATED_ORDERS.read_schema, *days)
+    lines = read_date_range(spark, lines_path, DATED_ORDER_ITEM.read_schema, *days)
+    return revenue_per_status(orders.select("order_id", "status").distinct(), lines)
+
+
+def run_revenue_by_status_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    x, out = Extracts(spark, folder), work_dir(spark, "status_revenue")
+    write_range_partitioned(dated_orders(x.purchase_order), f"{out}/orders")
+    write_range_partitioned(x.order_line_dated, f"{out}/lines")
+    return revenue_by_status_partitioned(spark, f"{out}/orders", f"{out}/lines")
+
+
+def run_top_cities_from_stored_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The category question answered from the narrow line copy and the category subset."""
+    x = Extracts(spark, folder)
+    lines, products = run_write_lines_covering_product(spark, folder), run_write_category_product_ids(spark, folder)
+    return top_cities_from_copies(x.shopper, x.purchase_order, lines, products)
+
+
 def run_bucketed_order_payment_join(spark: SparkSession, folder: str, n: int = 8) -> DataFrame:
     x = Extracts(spark, folder)
     out = work_dir(spark, "bucketed")

@@ -15,7 +15,7 @@ from tendero.functions.periods import MICROS_PER_DAY, in_range, month_label, utc
 from tendero.functions.text import email_key
 from tendero.operators.asof import next_match_time
 from tendero.operators.ranking import global_position
-from tendero.plans.analytics import MONEY_SUM, line_revenue, order_facts
+from tendero.plans.analytics import MONEY_SUM, line_revenue, order_facts, units_per_product
 from tendero.plans.loads import merge_snapshots
 from tendero.sources.tables import ORDER_STATUSES, Extracts
 
@@ -681,12 +681,7 @@ FROM k GROUP BY email_key HAVING count(*) >= 2
 
 def top_products_per_category(order_line: DataFrame, catalog: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` best-selling products of each category by units."""
-    units = (
-        order_line.distinct()
-        .groupBy("product_id")
-        .agg(F.sum("quantity").alias("units"))
-        .where(F.col("units").isNotNull())
-    )
+    units = units_per_product(order_line).where(F.col("units").isNotNull())
     w = Window.partitionBy("category").orderBy(F.desc("units"), F.asc("product_id"))
     return (
         units.join(catalog.select("product_id", "category").distinct(), "product_id")

@@ -163,6 +163,20 @@ DATED_ORDERS = TableSpec(
     required=("order_id", "order_date"),
 )
 
+# Times at which orders moved to a status.
+STATUS_CHANGE = TableSpec(
+    "status_change",
+    (
+        ("change_id", T.LongType()),
+        ("order_id", T.LongType()),
+        ("status", T.StringType()),
+        ("changed_at", T.TimestampType()),
+    ),
+    key=("change_id",),
+    references=(("order_id", "orders", "order_id"),),
+    extract="order_status_change",
+)
+
 MODEL_TABLES = (CUSTOMER, PRODUCT, ORDERS, ORDER_ITEM, PAYMENT)
 SPECS = {s.name: s for s in (*MODEL_TABLES, DATED_ORDER_ITEM, DATED_ORDERS)}
 
@@ -174,6 +188,7 @@ EXTRACTS = {
     "order_line": ORDER_ITEM,
     "order_payment": PAYMENT,
     "order_line_dated": DATED_ORDER_ITEM,
+    "order_status_change": STATUS_CHANGE,
 }
 # Model table name -> extract name.
 EXTRACT_OF = {spec.name: name for name, spec in EXTRACTS.items()}

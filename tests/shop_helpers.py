@@ -17,6 +17,7 @@ SHOP_TABLES = [
     "order_line",
     "order_line_dated",
     "order_payment",
+    "order_status_change",
 ]
 
 
