@@ -18,6 +18,7 @@ gives an empty manifest. Extra columns are ignored.
 from __future__ import annotations
 
 import os
+import string
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -38,6 +39,8 @@ from tendero.session import work_dir
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 _CACHED_WORDS = 500_000
+# Marks that often end a word.
+_MARKS = '.,;:!?#$%&*|()"'
 _MANIFEST = "shard int, name string, n_docs long, n_without_id long, n_tokens long"
 
 
@@ -46,18 +49,40 @@ class WordEncoder(dict):
 
     Such a tokenizer never joins anything across a space, so a text's ids are those of its
     words in turn, and each word needs to be encoded once. The cache is emptied when full.
+
+    Most tokenizers of this kind also lower-case the text and cut it between letters and
+    punctuation. Where that holds, a word shares its ids with and without a comma behind it, and
+    a word of plain letters goes straight to the vocabulary's model.
     """
 
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        normalizer, cutter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        letters = string.ascii_lowercase
+        self.cuts_words = bool(
+            normalizer
+            and cutter
+            and normalizer.normalize_str(string.ascii_letters) == letters * 2
+            and [piece for piece, _ in cutter.pre_tokenize_str(f"{letters}{_MARKS}")] == [letters, _MARKS]
+            and [piece for piece, _ in cutter.pre_tokenize_str(f"0{_MARKS}")] == ["0", _MARKS]
+        )
+
+    def _ids(self, word: bytes) -> bytes:
+        if self.cuts_words:
+            stem = word.rstrip(_MARKS.encode())
+            if stem != word and stem[-1:].isalnum():
+                return self[stem] + self[word[len(stem) :]]
+            if word.isalpha():
+                return np.array([t.id for t in self.tokenizer.model.tokenize(word.lower().decode())], self.dtype).tobytes()
+        return np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, self.dtype).tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
+        value = self._ids(word)
         if len(self) >= _CACHED_WORDS:
             self.clear()
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        value = self[word] = np.array(ids, self.dtype).tobytes()
+        self[word] = value
         return value
 
     def encode(self, text: bytes) -> bytes:
