@@ -57,14 +57,23 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 def window_hashes(hashes: np.ndarray, width: int, seed: int = 0) -> np.ndarray:
-    """One hash per run of ``width`` consecutive words; none if there are fewer words."""
+    """One hash per run of ``width`` consecutive words; none if there are fewer words.
+
+    Runs of 1, 2, 4, 8... words are combined to the width, so wide runs cost little more than short ones.
+    """
     count = len(hashes) - width + 1
     if count <= 0:
         return np.empty(0, np.uint64)
-    total = np.full(count, seed, np.uint64)
-    for i in range(width):
-        total = total * _STEP + hashes[i : i + count]
-    return mixed(total)
+    total, covered = np.full(count, seed, np.uint64), 0
+    block, size, factor = hashes, 1, _STEP
+    while True:
+        if width & size:
+            total = total * factor + block[covered : covered + count]
+            covered += size
+        if covered == width:
+            return mixed(total)
+        block = block[:-size] * factor + block[size:]
+        size, factor = 2 * size, np.uint64(int(factor) ** 2 % (1 << 64))
 
 
 def winnowed(hashes: np.ndarray, width: int) -> np.ndarray:
