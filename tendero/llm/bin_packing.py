@@ -22,7 +22,9 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -148,16 +150,18 @@ def pack_sequences(sizes: DataFrame, capacity: int = CAPACITY, group_rows: int =
 
 
 def token_counts(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """(doc_id, source, cluster, n_tokens): tokens per text, and texts equal but for case and spacing as clusters."""
+    """(doc_id, source, cluster, n_tokens): tokens per text, and texts with the same tokens as clusters."""
 
-    def count(texts: pa.Array) -> pa.Array:
+    def measure(texts: pa.Array) -> pa.Array:
         encoder = shared_encoder(vocabulary)
-        return pa.array([len(encoder.encode(t)) // encoder.dtype.itemsize for t in column_bytes(texts)], pa.int64())
-
-    plain = F.lower(F.regexp_replace(F.trim("text"), r"\s+", " "))
-    return docs.select(
-        "doc_id", "source", F.xxhash64(plain).alias("cluster"), F.arrow_udf(count, T.LongType())("text").alias("n_tokens")
-    )
+        ids = [encoder.encode(t) for t in column_bytes(texts)]
+        sizes = pa.array([len(i) // encoder.dtype.itemsize for i in ids], pa.int64())
+        hashes = np.array([xxhash.xxh3_64_intdigest(i) for i in ids], np.uint64)
+        return pa.StructArray.from_arrays([sizes, pa.array(hashes.view(np.int64))], ["n_tokens", "cluster"])
+
+    kind = T.StructType().add("n_tokens", "long").add("cluster", "long")
+    measured = docs.select("doc_id", "source", F.arrow_udf(measure, kind)("text").alias("measured"))
+    return measured.select("doc_id", "source", "measured.cluster", "measured.n_tokens")
 
 
 def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int = CAPACITY) -> DataFrame:
