@@ -3,11 +3,12 @@ import datetime as dt
 import pytest
 
 from shop_helpers import check_against_sql, duck
-from tendero.plans import analytics, fulfilment, layouts
+from tendero.plans import analytics, facts, fulfilment, layouts
 
 CASES = [
     (fulfilment.run_order_funnel_durations, fulfilment.ORDER_FUNNEL_DURATIONS_SQL),
     (fulfilment.run_order_backlog_by_day, fulfilment.ORDER_BACKLOG_BY_DAY_SQL),
+    (facts.run_build_sales_facts, facts.SALES_FACTS_SQL),
     (layouts.run_revenue_by_status_partitioned, analytics.REVENUE_BY_STATUS_DATED_LINES_SQL),
     (layouts.run_top_cities_from_stored_copies, analytics.TOP_CITIES_FOR_CATEGORY_SQL),
 ]
