@@ -33,8 +33,9 @@ NOT_SYMBOL = r"[^#*$%&|<>]+"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
-# Share of a group's documents that its centre and covariance are estimated from.
-CENTRAL_SHARE = 0.75
+# Share of a group's documents that its centre and covariance are estimated from: just over half,
+# so that any minority of odd documents stays out of them.
+CENTRAL_SHARE = 0.51
 # Mahalanobis distance beyond which a document is rejected. Regular documents mostly stay
 # under 4, but short ones have long tails, and only clear outliers should go.
 REJECT_BEYOND = 9.0

@@ -45,6 +45,15 @@ def test_outliers_go_and_clean_rows_stay_unchanged(spark):
     assert sorted(map(tuple, kept.collect())) == sorted(clean)
 
 
+def test_a_large_minority_of_junk_goes(spark):
+    # Made-up junk: 35 % of one source and 40 % of the other.
+    clean = [(i, "en", f"s{i % 2}", prose(i)) for i in range(600)]
+    symbols = lambda i: " ".join(w + "#" * (1 + (i + k) % 4) for k, w in enumerate(prose(i).split()))
+    junk = [(1000 + i, "en", "s0", symbols(i)) for i in range(162)] + [(2000 + i, "en", "s1", symbols(i)) for i in range(200)]
+    df = spark.createDataFrame(clean + junk, "doc_id long, lang string, source string, text string")
+    assert sorted(r.doc_id for r in keep_good(df).collect()) == [r[0] for r in clean]
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, lang string, source string, text string")
     assert judge(df).count() == 0
