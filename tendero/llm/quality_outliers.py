@@ -5,7 +5,9 @@ three-word windows. Documents under the word minimum or made mostly of repeated
 windows fail outright. The rest are judged against their own kind: for each
 language and source, the centre and covariance of a few transformed rates are
 estimated from the most central part of the documents (minimum covariance
-determinant), and documents too far from that centre are rejected.
+determinant), and documents too far from that centre are rejected. A source has its own
+centre at any size. Few documents tell little of their covariance, so it is blended with
+that of the language, and the language's with that of all documents.
 
 Everything is built from DataFrame functions. Texts are never shuffled: the estimates
 come from a narrow table of counts, and what is joined to the documents holds one row
@@ -21,7 +23,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tendero.llm.storage import stored
@@ -41,8 +43,8 @@ CENTRAL_SHARE = 0.51
 REJECT_BEYOND = 9.0
 # Concentration steps after the median start; each lowers the determinant or leaves it.
 STEPS = 4
-# A language's sources with fewer documents than this are judged as one group.
-MIN_GROUP = 100
+# The wider group's covariance counts as much as this many central documents of the group itself.
+BORROWED = 10
 
 # The judged rates, and the least deviation to assume for each: in a clean group most
 # rates are exactly zero, and the first symbol or repeated line must not be an outlier.
@@ -145,73 +147,91 @@ def _factored(moments: DataFrame) -> DataFrame:
     return df.drop(*[f"cov_{i}_{j}" for i in range(len(RATES)) for j in range(i + 1)])
 
 
-def _groups(counts: DataFrame) -> DataFrame:
-    """(lang, source, kind): the group in which each pair of language and source is judged."""
-    sizes = counts.groupBy("lang", "source").agg(F.count("*").alias("n"))
-    small = F.col("n") < MIN_GROUP
-    pooled = F.sum(F.when(small, F.col("n"))).over(Window.partitionBy("lang"))
-    kind = (
-        F.when(~small, F.to_json(F.struct("lang", "source", F.lit(2).alias("by"))))
-        .when(pooled >= MIN_GROUP, F.to_json(F.struct("lang", F.lit(1).alias("by"))))
-        .otherwise("all others")
-    )
-    return sizes.select("lang", "source", kind.alias("kind"))
-
-
 def _same_pair(left: DataFrame, right: DataFrame) -> Column:
     return left["lang"].eqNullSafe(right["lang"]) & left["source"].eqNullSafe(right["source"])
 
 
+def _with_fit(df: DataFrame, fitted: DataFrame) -> DataFrame:
+    """Add to each row what ``fitted`` has for its language and source, or nulls."""
+    return df.join(fitted, _same_pair(df, fitted), "left").drop(fitted["lang"], fitted["source"])
+
+
+def _blended(moments: DataFrame) -> DataFrame:
+    """Turn sums of products ``sum_i_j`` over ``free`` degrees of freedom into covariances ``cov_i_j``.
+
+    Each source borrows from its language, and each language from all documents.
+    """
+    cells = [f"{i}_{j}" for i in range(len(RATES)) for j in range(i + 1)]
+    totals = lambda name: [F.sum("free").alias(f"{name}_free"), *[F.sum(f"sum_{c}").alias(f"{name}_{c}") for c in cells]]
+    languages = moments.groupBy(F.col("lang").alias("of_lang")).agg(*totals("lang"))
+    everything = moments.agg(*totals("all"))
+    df = moments.join(F.broadcast(languages), F.col("lang").eqNullSafe(F.col("of_lang"))).crossJoin(F.broadcast(everything))
+    covariances = []
+    for c in cells:
+        whole = F.col(f"all_{c}") / F.greatest("all_free", F.lit(1))
+        language = (F.col(f"lang_{c}") + BORROWED * whole) / (F.col("lang_free") + BORROWED)
+        covariances.append(((F.col(f"sum_{c}") + BORROWED * language) / (F.col("free") + BORROWED)).alias(f"cov_{c}"))
+    return df.select("lang", "source", *[f"mid_{i}" for i in range(len(RATES))], *covariances)
+
+
 def estimate_groups(counts: DataFrame) -> DataFrame:
-    """Centre and factored covariance per (lang, source), from a table with lang, source and the counts.
+    """Centre, factored covariance and reach per (lang, source), from a table with lang, source and the counts.
 
     Starts from medians and median deviations. Each concentration step then keeps the
     ``CENTRAL_SHARE`` of every group nearest to its centre and estimates anew from those.
+    The reach is the squared distance within which that share lies.
     """
-    groups = stored(_groups(counts), "quality_groups")
-    used = counts.where(~_base_failed())
     rates = stored(
-        used.join(groups, _same_pair(used, groups)).select("kind", *[c.alias(k) for k, c in _rates().items()]),
-        "quality_rates",
+        counts.where(~_base_failed()).select("lang", "source", *[c.alias(k) for k, c in _rates().items()]), "quality_rates"
     )
     p = len(RATES)
-    medians = rates.groupBy("kind").agg(*[F.percentile_approx(r, 0.5).alias(f"mid_{i}") for i, r in enumerate(RATES)])
+    cells = [(i, j) for i in range(p) for j in range(i + 1)]
+    medians = rates.groupBy("lang", "source").agg(*[F.percentile_approx(r, 0.5).alias(f"mid_{i}") for i, r in enumerate(RATES)])
     medians = stored(medians, "quality_medians")
-    spread = rates.join(medians, "kind").groupBy("kind").agg(
+    # 1.4826 turns a median deviation into a standard deviation.
+    deviation = lambda i: 1.4826 * F.percentile_approx(F.abs(F.col(RATES[i]) - F.col(f"mid_{i}")), 0.5)
+    free = F.count("*") - 1
+    spread = _with_fit(rates, medians).groupBy("lang", "source").agg(
         *[F.first(f"mid_{i}").alias(f"mid_{i}") for i in range(p)],
-        # 1.4826 turns a median deviation into a standard deviation.
-        *[F.pow(1.4826 * F.percentile_approx(F.abs(F.col(r) - F.col(f"mid_{i}")), 0.5), 2).alias(f"cov_{i}_{i}")
-          for i, r in enumerate(RATES)],
-        *[F.lit(0.0).alias(f"cov_{i}_{j}") for i in range(p) for j in range(i)],
+        free.alias("free"),
+        *[(F.pow(deviation(i), 2) * free if i == j else F.lit(0.0)).alias(f"sum_{i}_{j}") for i, j in cells],
     )
-    fitted = stored(_factored(spread), "quality_fit")
+    fitted = stored(_factored(_blended(stored(spread, "quality_moments"))), "quality_fit")
     # The central part alone understates the covariance by this known factor.
     correction = CENTRAL_SHARE / _chi2_cdf(_chi2_quantile(CENTRAL_SHARE, p), p + 2)
-    for _ in range(STEPS):
-        measured = rates.join(fitted, "kind").select("kind", *RATES, _squared_distance().alias("distance"))
-        reach = measured.groupBy("kind").agg(F.percentile_approx("distance", CENTRAL_SHARE).alias("reach"))
+    for step in range(STEPS + 1):
+        measured = _with_fit(rates, fitted).select("lang", "source", *RATES, _squared_distance().alias("distance"))
+        reach = measured.groupBy("lang", "source").agg(F.percentile_approx("distance", CENTRAL_SHARE).alias("reach"))
         # Read back from a small file, it is broadcast, so a large group is not gathered in one task.
         reach = stored(reach, "quality_reach")
-        central = measured.join(reach, "kind").where(F.col("distance") <= F.col("reach"))
-        moments = central.groupBy("kind").agg(
+        if step == STEPS:
+            return stored(_with_fit(fitted, reach), "quality_estimates")
+        central = _with_fit(measured, reach).where(F.col("distance") <= F.col("reach"))
+        # In a tiny group even the central part can hold an outlier, which must not widen what others borrow.
+        regular = F.col("distance") <= REJECT_BEYOND**2
+        n = F.count(F.when(regular, 1))
+        product = lambda i, j: F.covar_pop(F.when(regular, F.col(RATES[i])), F.when(regular, F.col(RATES[j])))
+        moments = central.groupBy("lang", "source").agg(
             *[F.avg(r).alias(f"mid_{i}") for i, r in enumerate(RATES)],
-            *[(F.covar_pop(RATES[i], RATES[j]) * correction).alias(f"cov_{i}_{j}") for i in range(p) for j in range(i + 1)],
+            F.greatest(n - 1, F.lit(0)).alias("free"),
+            *[F.coalesce(product(i, j) * n * correction, F.lit(0.0)).alias(f"sum_{i}_{j}") for i, j in cells],
         )
-        fitted = stored(_factored(moments), "quality_fit")
-    return stored(groups.join(fitted, "kind", "left").drop("kind"), "quality_estimates")
+        fitted = stored(_factored(_blended(stored(moments, "quality_moments"))), "quality_fit")
 
 
 def _with_verdict(df: DataFrame, estimates: DataFrame) -> DataFrame:
     """Add ``distance``, ``base_failed`` and ``kept`` to rows that have lang, source and the counts."""
-    joined = df.join(estimates, _same_pair(df, estimates), "left").drop(estimates["lang"], estimates["source"])
+    # The documents that a centre was estimated from are no outliers, however far apart the few of a tiny group lie.
+    limit = F.greatest(F.lit(REJECT_BEYOND), F.sqrt("reach") * (1 + 1e-9))
     return (
-        joined.withColumns(_rates())
+        _with_fit(df, estimates)
+        .withColumns(_rates())
         .withColumn("distance", F.sqrt(_squared_distance()))
         .withColumn("base_failed", _base_failed())
         .withColumn(
             "kept",
             # One expression, so that no part of it is filtered on, and worked out, ahead of the join.
-            F.when(F.col("base_failed"), False).otherwise(F.coalesce(F.col("distance") <= REJECT_BEYOND, F.lit(True))),
+            F.when(F.col("base_failed"), False).otherwise(F.coalesce(F.col("distance") <= limit, F.lit(True))),
         )
     )
 

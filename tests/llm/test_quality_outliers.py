@@ -54,6 +54,15 @@ def test_a_large_minority_of_junk_goes(spark):
     assert sorted(r.doc_id for r in keep_good(df).collect()) == [r[0] for r in clean]
 
 
+def test_small_sources_are_judged_by_their_own_centre(spark):
+    # Made-up tables of 99, 12 and 2 documents among small sources of prose, and one junk document in such a source.
+    table = lambda i: " ".join(w + " |" * ((i + k) % 3 > 0) for k, w in enumerate(prose(i).split()))
+    texts = [(f"prose{i % 20}", prose(i)) for i in range(600)] + [("tables", table(i)) for i in range(99)]
+    texts += [("few", table(i)) for i in range(200, 212)] + [("two", table(300)), ("two", prose(700)), ("prose3", table(400))]
+    df = spark.createDataFrame([(i, "en", *t) for i, t in enumerate(texts)], "doc_id long, lang string, source string, text string")
+    assert [r.doc_id for r in judge(df).where("not kept").collect()] == [len(texts) - 1]
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, lang string, source string, text string")
     assert judge(df).count() == 0
