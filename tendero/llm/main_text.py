@@ -48,6 +48,12 @@ NO_CONTENT_NAMES = re.compile(
     | comments?|commentlist|disqus|replies|respond|related|recommended|share|sharing|social
     )(?:$|[\s_-])"""
 )
+# Of these, the names of elements whose articles are other texts than the page's own.
+OTHER_TEXTS_NAMES = re.compile(
+    r"""(?ix)(?:^|[\s_-])(?:
+    comments?|commentlist|disqus|replies|respond|related|recommended|sponsor\w*|promo\w*
+    )(?:$|[\s_-])"""
+)
 
 SMOOTHING = 1.0
 # The threshold in standard deviations of the page's smoothed ratios.
@@ -68,6 +74,8 @@ class Element:
     region: int
     content: bool
     visible: bool
+    # Nothing inside is content, not even an article.
+    barred: bool = False
 
 
 @dataclass
@@ -113,17 +121,18 @@ class BlockReader(HTMLParser):
             return
         outer, names = self.open[-1], dict(attrs)
         region = outer.region
+        named = " ".join(names.get(k) or "" for k in ("class", "id", "role"))
+        by_name = tag not in WHOLE | {"body", "html"} and NO_CONTENT_NAMES.search(named) is not None
+        barred = outer.barred or tag in NO_CONTENT or "hidden" in names or (by_name and OTHER_TEXTS_NAMES.search(named) is not None)
+        # A name like "has-sidebar" may stand on a wrapper around the whole page, its article included.
+        content = not barred and (tag in WHOLE or (outer.content and not by_name))
         whole = any(e.tag in WHOLE for e in self.open)
-        if tag in CONTAINERS and not whole:
+        if tag in CONTAINERS and (not whole or (content and not outer.content)):
             self.regions += 1
             region = self.regions
-        named = " ".join(names.get(k) or "" for k in ("class", "id", "role"))
-        no_content = tag in NO_CONTENT or "hidden" in names or (
-            tag not in WHOLE | {"body", "html"} and NO_CONTENT_NAMES.search(named) is not None
-        )
-        if tag in INLINE and no_content:
+        if tag in INLINE and content != outer.content:
             self._end_block()
-        self.open.append(Element(tag, region, outer.content and not no_content, outer.visible and tag not in INVISIBLE))
+        self.open.append(Element(tag, region, content, outer.visible and tag not in INVISIBLE, barred))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         # In HTML the slash means nothing: only void elements end at once.

@@ -27,6 +27,9 @@ PARAGRAPHS = f"<p>{LONG}</p><p>Short.</p><p>{LONG}"
         ("<article><p>x<script>var t='</p>';</script>y<style>p{}</style>z<!-- no --></p></article>", None),
         (f"<body class='has sidebar'><div class='sidebar'>{LONG}</div><article>one<p>two</article>", "one\ntwo"),
         ("<article><p>in <span class='ad'>buy</span> text <b>unclosed<p>next</article><div class=ad>no</div>", "in\ntext unclosed\nnext"),
+        (f"<div class='content-sidebar-wrap'><article>{PARAGRAPHS}</article><div class=sidebar>{LONG}</div></div>", BODY),
+        (f"<main><div class='page has-sidebar'><p>{LONG}</p><article>{PARAGRAPHS}</article></div></main>", BODY),
+        (f"<article>one</article><div class=comments><article>{LONG}</article></div><aside><article>{LONG}</article></aside>", "one"),
     ],
 )
 def test_pages(html, text):
