@@ -27,6 +27,8 @@ from pyspark.sql import types as T
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 INVISIBLE = set("head script style template noscript iframe object svg math canvas audio video".split())
+# All that can stand in a head; anything else ends it, as its end tag may be left out.
+IN_HEAD = set("head title base basefont bgsound link meta style script noscript noframes template".split())
 NO_CONTENT = set("nav header footer aside form button select textarea menu dialog".split())
 INLINE = set(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
@@ -109,6 +111,8 @@ class BlockReader(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
+        if tag == "body" or (self.open[-1].tag == "head" and tag not in IN_HEAD):
+            self._end_open({"head"})
         if tag in INLINE:
             if tag == "br":
                 self.parts.append(" ")
@@ -153,6 +157,8 @@ class BlockReader(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip():
+            self._end_open({"head"})
         if self.open[-1].visible:
             self.parts.append(data)
 

@@ -30,6 +30,9 @@ PARAGRAPHS = f"<p>{LONG}</p><p>Short.</p><p>{LONG}"
         (f"<div class='content-sidebar-wrap'><article>{PARAGRAPHS}</article><div class=sidebar>{LONG}</div></div>", BODY),
         (f"<main><div class='page has-sidebar'><p>{LONG}</p><article>{PARAGRAPHS}</article></div></main>", BODY),
         (f"<article>one</article><div class=comments><article>{LONG}</article></div><aside><article>{LONG}</article></aside>", "one"),
+        (f"<html><head><title>t</title><meta name=a><body><p>{LONG}</p></body></html>", LONG.strip()),
+        (f"<head><title>t</title><noscript><img src=x></noscript><style>p{{}}</style><div><p>{LONG}</p></div>", LONG.strip()),
+        (f"<head><title>t</title>\n{LONG}", LONG.strip()),
     ],
 )
 def test_pages(html, text):
