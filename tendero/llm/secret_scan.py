@@ -4,7 +4,9 @@ Three patterns find assigned passwords and tokens, cloud access keys and long he
 strings. Beyond those, every long unbroken string is read through a sliding window. The
 window's Shannon entropy is kept up to date from its character counts as one character
 enters and one leaves, and stretches at or above the limit of the string's character class
-are reported. Strings on the allow-list (ids, paths, links, placeholders) are not.
+are reported. What is known already or
+harmless (ids, the words of paths and links, placeholders) is cut out of a string first, and the rest
+is judged by itself.
 
 Defined results for odd input: null and empty texts hold no secret. Repeated rows get
 the same result each, and empty tables give empty results. ``redact`` changes the text,
@@ -14,6 +16,7 @@ and ``n_chars`` where there is one, and keeps all other columns whatever their n
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from math import log2
 
 import pyarrow as pa
@@ -44,14 +47,24 @@ CLASSES = [
     ("one case and digits", re.compile(rb"[a-z0-9+/_=-]+|[A-Z0-9+/_=-]+")),
     ("mixed", re.compile(rb".+")),
 ]
-# Strings that look random without being secret.
-ALLOWED = re.compile(
-    rb"""(?ix)
-    .*(example|sample|dummy|changeme|placeholder|redacted|x{6}|0{8}|12345678|abcdefgh).*  # placeholders
-    | [0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}                                          # record ids
-    | /{0,2}[a-z0-9]{1,15}([/_-]+[a-z0-9]{1,15}){2,}/?                                   # paths and slugs
-    """
+# A part of a string, between signs, that is a word, several joined words or a short number.
+# Five letters or more without a vowel are no word.
+_WORD = rb"""(?:
+    (?![b-df-hj-np-tv-xzB-DF-HJ-NP-TV-XZ]{5,}(?![A-Za-z0-9]))
+    (?:[A-Z]?[a-z]{2,15}(?:[A-Z][a-z]{2,15}){0,3} | [A-Z]{1,15} | [a-z] | [0-9]{1,4})
+    (?![A-Za-z0-9])
+)"""
+# Parts of strings that look random without being secret.
+HARMLESS = re.compile(
+    rb"""(?x)(?<![A-Za-z0-9])(?:
+    [0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}(?![A-Za-z0-9])  # record ids
+    | """ + _WORD + rb"(?:[/_-]+" + _WORD + rb"""){2,}                   # paths and slugs
+    )"""
 )
+# Random strings may hold a few short parts that read like words by chance.
+LEAST_SLUG = 12
+PLACEHOLDER = re.compile(rb"(?i)example|sample|dummy|changeme|placeholder|redacted|x{6}|0{8}|12345678|abcdefgh")
+PART = re.compile(rb"[A-Za-z0-9]+")
 _CANDIDATE_CHARACTERS = bytes(120 if CANDIDATE.fullmatch(bytes([c]) * 20) else 32 for c in range(256))
 
 
@@ -78,6 +91,26 @@ def _entropy_stretches(string: bytes, limit: float) -> list[tuple[int, int]]:
     return stretches
 
 
+def _harmless(string: bytes) -> list[tuple[int, int]]:
+    """Spans of ``string`` that are ids, paths, slugs or placeholders."""
+    spans = [m.span() for m in HARMLESS.finditer(string) if len(m[0]) >= LEAST_SLUG]
+    if PLACEHOLDER.search(string):
+        spans += [m.span() for m in PART.finditer(string) if PLACEHOLDER.search(m[0])]
+    return spans
+
+
+def _rest(start: int, end: int, taken: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """What the spans ``taken``, in order, leave of the span from ``start`` to ``end``."""
+    rest = []
+    for a, b in taken:
+        if a > start:
+            rest.append((start, min(a, end)))
+        start = max(start, b)
+        if start >= end:
+            return rest
+    return [*rest, (start, end)]
+
+
 def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
     """(kind, start, end, start of the secret value) by start, in characters, ends exclusive."""
     if not text:
@@ -98,15 +131,19 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
                 if len(m[0]) >= LEAST_ACCESS:
                     spans.append(("access", *m.span(), m.start()))
             spans += [("hex", *m.span(), m.start()) for m in HEX.finditer(plain, start, end)]
-        known = sorted((value, end) for _, _, end, value in spans)
+        known, at = sorted((value, end) for _, _, end, value in spans), 0
         for start, end in candidates:
-            string = plain[start:end]
-            kind = next(name for name, pattern in CLASSES if pattern.fullmatch(string))
-            if kind not in ENTROPY_LIMITS or ALLOWED.fullmatch(string):
-                continue
-            for a, b in _entropy_stretches(string, ENTROPY_LIMITS[kind]):
-                if not any(s < start + b and start + a < e for s, e in known):
-                    spans.append(("entropy", start + a, start + b, start + a))
+            while at < len(known) and known[at][1] <= start:
+                at += 1
+            taken = known[at : bisect_left(known, (end,))]
+            taken += [(start + a, start + b) for a, b in _harmless(plain[start:end])]
+            for a, b in _rest(start, end, sorted(taken)):
+                string = plain[a:b]
+                if len(string) < ENTROPY_WINDOW:
+                    continue
+                kind = next(name for name, pattern in CLASSES if pattern.fullmatch(string))
+                if kind in ENTROPY_LIMITS:
+                    spans += [("entropy", a + i, a + j, a + i) for i, j in _entropy_stretches(string, ENTROPY_LIMITS[kind])]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
