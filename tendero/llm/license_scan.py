@@ -4,7 +4,8 @@ Some phrases name a license outright. Beyond them, whole notices are found by th
 of ``RUN`` words of a document that also occurs in a notice votes for the diagonal "place
 in the document minus place in the notice". The votes of one copy of a notice lie on one diagonal, or on
 neighbouring ones where words were added or left out, so these are merged. The merged span is
-then verified: enough of the notice must be there, and little else in between.
+then verified: enough of the notice must be there, and little else in between. Sibling licenses share
+most of their words, so where verified spans overlap, only the best notice stands there.
 
 Everything is built from DataFrame functions. The notices are a constant of this module, so
 their table is small at any input size. Of each document only the word places that match some
@@ -115,6 +116,25 @@ def _scanned(docs: DataFrame, runs: DataFrame) -> DataFrame:
     return lines.select(F.monotonically_increasing_id().alias("row"), "doc_id", "n_words", phrases.alias("phrases"), "matches")
 
 
+def _best_of_overlapping(spans: DataFrame) -> DataFrame:
+    """(row, label, score) of the spans left when each, best first, rules out those that overlap it."""
+    by_place = Window.partitionBy("row").orderBy("first", "last", "notice")
+    before = F.max("last").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
+    # Spans are compared within a chain of overlapping ones only, so many copies of a notice cost linear work.
+    chains = spans.withColumn("starts", F.coalesce(F.col("first") > before, F.lit(True)).cast("int")).withColumn(
+        "chain", F.sum("starts").over(by_place.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    best_first = F.sort_array(F.collect_list(F.struct("score", "found", "notice", "label", "first", "last")), asc=False)
+    ranked = chains.groupBy("row", "chain").agg(best_first.alias("ranked"))
+    overlap = lambda a, b: (a["first"] <= b["last"]) & (b["first"] <= a["last"])
+    standing = F.aggregate(
+        "ranked",
+        F.slice("ranked", 1, 0),
+        lambda kept, s: F.when(F.exists(kept, lambda k: overlap(k, s)), kept).otherwise(F.concat(kept, F.array(s))),
+    )
+    return ranked.select("row", F.inline(standing)).select("row", "label", "score")
+
+
 def _verified_notices(scanned: DataFrame, runs: DataFrame) -> DataFrame:
     """(row, label, score) of the notices that stand in each document."""
     matches = scanned.select("row", F.inline("matches"))
@@ -130,11 +150,14 @@ def _verified_notices(scanned: DataFrame, runs: DataFrame) -> DataFrame:
         .groupBy("row", "notice", "label", "n_runs", "copy")
         .agg(
             F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found"),
-            (F.max("last") - F.min("first") + 1).alias("length"),
+            F.min("first").alias("first"),
+            # The last word of the last run.
+            (F.max("last") + RUN - 1).alias("last"),
         )
     )
-    score = F.least(F.lit(1.0), F.col("found") / F.greatest("n_runs", "length"))
-    return merged.select("row", "label", score.alias("score")).where(F.col("score") >= LEAST_SCORE)
+    length = F.col("last") - F.col("first") + 2 - RUN
+    score = F.least(F.lit(1.0), F.col("found") / F.greatest(F.col("n_runs"), length))
+    return _best_of_overlapping(merged.withColumn("score", score).where(F.col("score") >= LEAST_SCORE))
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:

@@ -51,6 +51,15 @@ def test_notices_are_found_by_their_wording(spark):
     assert got[len(NOTICES) + 1].labels == got[len(NOTICES) + 2].labels == ""
 
 
+def test_sibling_licenses_are_told_apart(spark):
+    gnu = "you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation"
+    cc = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    texts = {gnu.format(""): "gpl", gnu.format("Lesser "): "lgpl", cc.format(""): "cc-by", cc.format("-ShareAlike"): "cc-by-sa"}
+    both = f"{gnu.format('')} {cc.format('-ShareAlike')} {gnu.format('Lesser ')}"
+    got = scan(spark, [*texts, both, " ".join([cc.format("")] * 500)])
+    assert [got[i].labels for i in range(6)] == [*texts.values(), "cc-by-sa,gpl,lgpl", "cc-by"]
+
+
 def test_repeated_rows_and_empty_table(spark):
     df = spark.createDataFrame([(1, "Released under the MIT License.")] * 2 + [(None, None)], "doc_id long, text string")
     assert sorted(map(tuple, find_licenses(df).collect()), key=str) == sorted(
