@@ -67,12 +67,15 @@ def fingerprint(text: bytes, width: int = SHINGLE_WORDS) -> int:
 def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         values = np.array([fingerprint(t) for t in column_bytes(batch.column("text"))], np.uint64)
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(values.view(np.int64))], ["doc_id", "bits"])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), batch.column("text_hash"), pa.array(values.view(np.int64))], ["doc_id", "text_hash", "bits"]
+        )
 
 
 def with_fingerprints(docs: DataFrame) -> DataFrame:
-    """(doc_id, bits) for every row, the fingerprint as a signed 64-bit integer."""
-    return docs.select("doc_id", "text").mapInArrow(_fingerprints, "doc_id long, bits long")
+    """(doc_id, text_hash, bits) for every row, the fingerprint as a signed 64-bit integer."""
+    hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    return hashed.mapInArrow(_fingerprints, "doc_id long, text_hash long, bits long")
 
 
 class Forest:
@@ -181,10 +184,8 @@ def _shards(prints: DataFrame, max_bits: int) -> DataFrame:
     return prints.select(F.explode(F.array(*[k.cast("long") for k in keys])).alias("shard"), "bits")
 
 
-def components(docs: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """(doc_id, bits, component_id) for every row; the id is the component's smallest doc_id."""
-    rows = stored(with_fingerprints(docs), "simhash_bits")
-    prints = stored(rows.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "simhash_prints")
+def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """(bits, component) for a table of distinct ``bits``; a component is named by one of its fingerprints."""
     links = (
         _shards(prints, max_bits)
         .repartition("shard")
@@ -194,9 +195,16 @@ def components(docs: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     )
     links = stored(links, "simhash_links")
     linked = connected_components(links.select(F.explode(F.array("src", "dst")).alias("id")).distinct(), links)
-    grouped = prints.join(linked, prints["bits"] == linked["id"], "left").withColumn(
-        "component", F.coalesce("component", "bits")
+    return prints.join(linked, prints["bits"] == linked["id"], "left").select(
+        *prints.columns, F.coalesce("component", "bits").alias("component")
     )
+
+
+def components(docs: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """(doc_id, bits, component_id) for every row; the id is the component's smallest doc_id."""
+    rows = stored(with_fingerprints(docs).drop("text_hash"), "simhash_bits")
+    prints = stored(rows.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "simhash_prints")
+    grouped = linked_fingerprints(prints, max_bits)
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
     # Written first: a table read from files can be split against a fingerprint that many rows share.
     named = stored(grouped.join(smallest, "component").select("bits", "component_id"), "simhash_components")
@@ -204,14 +212,20 @@ def components(docs: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 
 def keep_one_per_group(docs: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of ``docs`` that stay when each component keeps its smallest doc_id only."""
+    """The rows of ``docs`` that stay when each component keeps one row, that of its smallest doc_id.
+
+    A row is known by its id and a hash of its text, as ids can be null or repeated.
+    """
+    # A null id comes last.
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("first")
+    prints = stored(with_fingerprints(docs).groupBy("bits").agg(first), "simhash_prints")
+    kept = linked_fingerprints(prints, max_bits).groupBy("component").agg(F.min("first").alias("first")).select("first.*")
     # Joined and numbered by one key, so that every text is shuffled once.
     key = F.coalesce("doc_id", F.lit(-(1 << 63))).alias("key")
-    kept = components(docs, max_bits).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(key)
-    rows = docs.select(key, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    rows = docs.select(key, F.xxhash64("text").alias("text_hash"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     return (
-        rows.join(kept, "key", "left_semi")
-        .withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key")))
+        rows.join(kept.select(key, "text_hash"), ["key", "text_hash"], "left_semi")
+        .withColumn("copy", F.row_number().over(Window.partitionBy("key", "text_hash").orderBy("key")))
         .where("copy = 1")
         .select("row.*")
     )

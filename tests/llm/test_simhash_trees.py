@@ -77,3 +77,9 @@ def test_one_row_of_each_group_stays(spark):
     assert kept.columns == df.columns
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[3]], key=str)
     assert keep_one_per_group(df.limit(0)).count() == 0
+
+
+def test_different_texts_without_or_with_one_id_all_stay(spark):
+    rows = [(None, "a b c d e"), (None, "f g h i j"), (None, "f g h i j"), (3, "k l m n o"), (3, "p q r s t"), (4, "p q r s t"), (None, "k l m n o")]
+    kept = keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[1], rows[3], rows[4]], key=str)
