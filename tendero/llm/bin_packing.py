@@ -9,6 +9,9 @@ to the next until a sequence is compatible. Longer documents are placed first.
 Documents longer than a sequence are cut: full pieces fill sequences of their own, and the
 last piece is packed like a document. Nothing is dropped or shortened.
 
+Duplicate clusters are the near-duplicate components of the texts' fingerprints. Texts with the
+same tokens are one cluster too, even if they differ in white space or case.
+
 Rows are dealt at random, but repeatably, over groups of about ``GROUP_ROWS`` pieces, and each group is
 packed in one task. Every group sees the same mix of sources and lengths, so the only loss
 against packing everything at once is a few half-empty sequences per group.
@@ -29,9 +32,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tendero.llm.simhash_trees import fingerprint, linked_fingerprints
 from tendero.llm.storage import stored
 from tendero.llm.token_files import shared_encoder, vocabulary_path
 from tendero.llm.words import column_bytes
+from tendero.operators.components import star_edges
 
 CAPACITY = 2048
 GROUP_ROWS = 4096
@@ -150,23 +155,37 @@ def pack_sequences(sizes: DataFrame, capacity: int = CAPACITY, group_rows: int =
 
 
 def token_counts(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """(doc_id, source, cluster, n_tokens): tokens per text, and texts with the same tokens as clusters."""
+    """(doc_id, source, n_tokens, tokens, bits): the text's number of tokens, their hash and the fingerprint."""
 
     def measure(texts: pa.Array) -> pa.Array:
         encoder = shared_encoder(vocabulary)
-        ids = [encoder.encode(t) for t in column_bytes(texts)]
+        plain = list(column_bytes(texts))
+        ids = [encoder.encode(t) for t in plain]
         sizes = pa.array([len(i) // encoder.dtype.itemsize for i in ids], pa.int64())
         hashes = np.array([xxhash.xxh3_64_intdigest(i) for i in ids], np.uint64)
-        return pa.StructArray.from_arrays([sizes, pa.array(hashes.view(np.int64))], ["n_tokens", "cluster"])
+        bits = np.array([fingerprint(t) for t in plain], np.uint64)
+        return pa.StructArray.from_arrays(
+            [sizes, pa.array(hashes.view(np.int64)), pa.array(bits.view(np.int64))], ["n_tokens", "tokens", "bits"]
+        )
+
+    kind = T.StructType().add("n_tokens", "long").add("tokens", "long").add("bits", "long")
+    return docs.select("doc_id", "source", F.arrow_udf(measure, kind)("text").alias("measured")).select("doc_id", "source", "measured.*")
+
 
-    kind = T.StructType().add("n_tokens", "long").add("cluster", "long")
-    measured = docs.select("doc_id", "source", F.arrow_udf(measure, kind)("text").alias("measured"))
-    return measured.select("doc_id", "source", "measured.cluster", "measured.n_tokens")
+def with_clusters(counts: DataFrame) -> DataFrame:
+    """(doc_id, source, cluster, n_tokens) from a stored table of token counts."""
+    prints = stored(counts.where("n_tokens > 0").select("bits", "tokens").distinct(), "packing_prints")
+    distinct = stored(prints.select("bits").distinct(), "packing_bits")
+    linked = linked_fingerprints(distinct, also=star_edges(prints, ["tokens"], "bits"))
+    # Written first: a table read from files can be split against a fingerprint that many rows share.
+    clusters = stored(linked.withColumnRenamed("component", "cluster"), "packing_clusters")
+    return counts.join(clusters, "bits", "left").select("doc_id", "source", "cluster", "n_tokens")
 
 
 def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int = CAPACITY) -> DataFrame:
     """Pack the texts of ``docs`` (doc_id, source, text) into sequences of ``capacity`` tokens."""
-    return pack_sequences(token_counts(docs, vocabulary or vocabulary_path()), capacity)
+    counts = stored(token_counts(docs, vocabulary or vocabulary_path()), "packing_tokens")
+    return pack_sequences(with_clusters(counts), capacity)
 
 
 def run_packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

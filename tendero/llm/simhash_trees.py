@@ -184,8 +184,11 @@ def _shards(prints: DataFrame, max_bits: int) -> DataFrame:
     return prints.select(F.explode(F.array(*[k.cast("long") for k in keys])).alias("shard"), "bits")
 
 
-def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """(bits, component) for a table of distinct ``bits``; a component is named by one of its fingerprints."""
+def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, also: DataFrame | None = None) -> DataFrame:
+    """(bits, component) for a table of distinct ``bits``; a component is named by one of its fingerprints.
+
+    ``also`` holds further links (src, dst) between fingerprints, however far apart.
+    """
     links = (
         _shards(prints, max_bits)
         .repartition("shard")
@@ -193,7 +196,7 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFram
         .mapInArrow(_shard_links(max_bits), "src long, dst long")
         .distinct()
     )
-    links = stored(links, "simhash_links")
+    links = stored(links if also is None else links.unionByName(also), "simhash_links")
     linked = connected_components(links.select(F.explode(F.array("src", "dst")).alias("id")).distinct(), links)
     return prints.join(linked, prints["bits"] == linked["id"], "left").select(
         *prints.columns, F.coalesce("component", "bits").alias("component")

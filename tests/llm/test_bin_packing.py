@@ -55,3 +55,14 @@ def test_documents_with_odd_rows(spark):
     assert sorted((p.doc_id, p.first_token, p.n_tokens) for p in placed) == [(1, 0, 3), (1, 0, 3), (4, 0, 2048), (4, 2048, 2048), (4, 4096, 904)]
     assert len({p.sequence for p in placed if p.doc_id == 1}) == 2
     assert pack_documents(df.limit(0)).count() == 0
+
+
+def test_near_copies_are_kept_apart(spark):
+    # Made-up texts: a copy with one word changed, one with other white space, and an unrelated text.
+    rng = random.Random(4)
+    words = [[rng.choice("one two three four five six seven eight nine ten red green blue black white".split()) for _ in range(400)] for _ in range(2)]
+    changed = [*words[0][:200], "yellow", *words[0][201:]]
+    texts = [" ".join(words[0]), " ".join(changed), "\n".join(words[0]), " ".join(words[1])]
+    df = spark.createDataFrame([(i, f"s{i}", t) for i, t in enumerate(texts)], "doc_id long, source string, text string")
+    sequence = {p.doc_id: p.sequence for p in pack_documents(df).collect()}
+    assert len({sequence[i] for i in range(3)}) == 3 and len(set(sequence.values())) == 3
