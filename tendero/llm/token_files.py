@@ -23,6 +23,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,7 @@ from tendero.session import work_dir
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 1_000_000
 # Marks that often end a word.
 _MARKS = '.,;:!?#$%&*|()"'
 _MANIFEST = "shard int, name string, n_docs long, n_without_id long, n_tokens long"
@@ -48,11 +49,11 @@ class WordEncoder(dict):
     """Token ids, as bytes, of texts under a tokenizer that drops white space.
 
     Such a tokenizer never joins anything across a space, so a text's ids are those of its
-    words in turn, and each word needs to be encoded once. The cache is emptied when full.
+    words in turn, and each word needs to be encoded once. A full cache loses its older half.
 
     Most tokenizers of this kind also lower-case the text and cut it between letters and
-    punctuation. Where that holds, a word shares its ids with and without a comma behind it, and
-    a word of plain letters goes straight to the vocabulary's model.
+    punctuation. Where that holds, a word shares its ids in capitals, and with and without a comma
+    behind it, and a word of plain letters goes straight to the vocabulary's model.
     """
 
     def __init__(self, path: str):
@@ -75,18 +76,23 @@ class WordEncoder(dict):
             if stem != word and stem[-1:].isalnum():
                 return self[stem] + self[word[len(stem) :]]
             if word.isalpha():
-                return np.array([t.id for t in self.tokenizer.model.tokenize(word.lower().decode())], self.dtype).tobytes()
+                return np.array([t.id for t in self.tokenizer.model.tokenize(word.decode())], self.dtype).tobytes()
         return np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, self.dtype).tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
         value = self._ids(word)
         if len(self) >= _CACHED_WORDS:
-            self.clear()
+            for old in list(islice(self, _CACHED_WORDS // 2)):
+                del self[old]
         self[word] = value
         return value
 
+    def words(self, text: bytes) -> list[bytes]:
+        """The text's words, in lower case where that leaves their ids the same."""
+        return (text.lower() if self.cuts_words else text).split()
+
     def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+        return b"".join(map(self.__getitem__, self.words(text)))
 
 
 _encoders: dict[str, WordEncoder] = {}
