@@ -156,7 +156,9 @@ def _place(*more: str) -> Column:
 
 def repeated_ranges(texts: DataFrame, window: int = WINDOW) -> DataFrame:
     """(id, variant, ranges): the windows of each document that also start earlier."""
-    found = texts.mapInArrow(_anchors(window), "id long, variant int, at int, count int, anchor long, span long")
+    # Written first, as hashing every text is most of the work and the anchors are read twice.
+    anchors = texts.mapInArrow(_anchors(window), "id long, variant int, at int, count int, anchor long, span long")
+    found = stored(anchors, "anchors")
     shared = stored(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "shared_anchors")
     # Tables that one side of a join is made of are written first: read back from files, they
     # leave the other side free to be split where very many places share one anchor.
