@@ -24,6 +24,7 @@ apart from each other if they share a cluster. An empty table gives an empty res
 from __future__ import annotations
 
 from collections import defaultdict
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +33,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tendero.llm.simhash_trees import fingerprint, linked_fingerprints
+from tendero.llm.simhash_trees import SHINGLE_WORDS, linked_fingerprints, majority_bits
 from tendero.llm.storage import stored
 from tendero.llm.token_files import shared_encoder, vocabulary_path
-from tendero.llm.words import column_bytes
+from tendero.llm.words import WordHashes, column_bytes, window_hashes
 from tendero.operators.components import star_edges
 
 CAPACITY = 2048
@@ -154,16 +155,26 @@ def pack_sequences(sizes: DataFrame, capacity: int = CAPACITY, group_rows: int =
     return full.unionByName(packed)
 
 
+@cache
+def shared_word_hashes() -> WordHashes:
+    """This process's word hashes, so that later tasks find them cached."""
+    return WordHashes()
+
+
 def token_counts(docs: DataFrame, vocabulary: str) -> DataFrame:
     """(doc_id, source, n_tokens, tokens, bits): the text's number of tokens, their hash and the fingerprint."""
 
     def measure(texts: pa.Array) -> pa.Array:
-        encoder = shared_encoder(vocabulary)
-        plain = list(column_bytes(texts))
-        ids = [encoder.encode(t) for t in plain]
+        encoder, hashed = shared_encoder(vocabulary), shared_word_hashes()
+        ids, prints = [], []
+        for text in column_bytes(texts):
+            words = encoder.words(text)
+            ids.append(b"".join(map(encoder.__getitem__, words)))
+            # A text of fewer words than a shingle is one shingle.
+            prints.append(majority_bits(window_hashes(hashed.of(words), max(1, min(SHINGLE_WORDS, len(words))))))
         sizes = pa.array([len(i) // encoder.dtype.itemsize for i in ids], pa.int64())
         hashes = np.array([xxhash.xxh3_64_intdigest(i) for i in ids], np.uint64)
-        bits = np.array([fingerprint(t) for t in plain], np.uint64)
+        bits = np.array(prints, np.uint64)
         return pa.StructArray.from_arrays(
             [sizes, pa.array(hashes.view(np.int64)), pa.array(bits.view(np.int64))], ["n_tokens", "tokens", "bits"]
         )

@@ -45,6 +45,15 @@ _BLOCK = 1 << 16
 _SEARCHED = 1 << 10
 
 
+def majority_bits(hashes: np.ndarray) -> int:
+    """The 64 bits that more than half of the hashes set."""
+    ones = np.zeros(64, np.int64)
+    for at in range(0, len(hashes), _BLOCK):
+        octets = hashes[at : at + _BLOCK].astype("<u8", copy=False).view(np.uint8).reshape(-1, 8)
+        ones += np.unpackbits(octets, axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
+    return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<u8")[0])
+
+
 def fingerprint(text: bytes, width: int = SHINGLE_WORDS) -> int:
     """The 64-bit fingerprint of one UTF-8 text."""
     words = plain_words(text.translate(_LOWER))
@@ -56,12 +65,7 @@ def fingerprint(text: bytes, width: int = SHINGLE_WORDS) -> int:
     width = min(width, len(words))
     spans = zip(starts[: len(words) - width + 1].tolist(), ends[width - 1 :].tolist())
     digest = xxhash.xxh64_intdigest
-    hashes = np.array([digest(joined[a:b], SEED) for a, b in spans], dtype="<u8")
-    ones = np.zeros(64, np.int64)
-    for at in range(0, len(hashes), _BLOCK):
-        octets = hashes[at : at + _BLOCK].view(np.uint8).reshape(-1, 8)
-        ones += np.unpackbits(octets, axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
-    return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<u8")[0])
+    return majority_bits(np.array([digest(joined[a:b], SEED) for a, b in spans], np.uint64))
 
 
 def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
