@@ -28,13 +28,14 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 def write_batch(rows: DataFrame, path: str, number: int) -> None:
     """Write one batch's folders, replacing those of an earlier try of the same batch.
 
-    ``rows`` have a ``month``, or a ``day`` that it is taken from.
+    ``rows`` have a ``month``, or a ``day`` that it is taken from. Rows are gathered by month to
+    write few files, but a month that is too large for one task is split.
     """
     if "month" not in rows.columns:
         rows = rows.withColumn("month", F.date_format("day", "yyyy-MM"))
     (
         rows.withColumn("batch", F.lit(number).cast("long"))
-        .repartition("month")
+        .hint("rebalance", "month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month", "batch")

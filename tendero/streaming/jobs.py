@@ -43,7 +43,8 @@ def read_stream(spark: SparkSession, path: str, spec: TableSpec, max_files: int
     return reader.parquet(path)
 
 
-def _start(rows: DataFrame, checkpoint: str, available_now: bool, each_batch) -> StreamingQuery:
+def start_batches(rows: DataFrame, checkpoint: str, available_now: bool, each_batch) -> StreamingQuery:
+    """Start a stream that hands every batch and its number to ``each_batch``."""
     ensure_settings(rows.sparkSession)
     checkpoint_root(rows.sparkSession)
     w = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each_batch)
@@ -80,7 +81,7 @@ def orders_to_partitioned_table(
             write_batch(listed, f"{table}_rejected", number)
         write_batch(batch.where(~F.col("file").isin(rejected)).drop("file"), table, number)
 
-    return _start(rows, checkpoint, available_now, ingest)
+    return start_batches(rows, checkpoint, available_now, ingest)
 
 
 # --- counts per day and per hour --------------------------------------------
@@ -109,7 +110,7 @@ def daily_order_counts(
         seen = read_batches(batch.sparkSession, f"{table}_seen", ORDER_DAYS_SCHEMA).where(F.col("batch") <= number)
         publish_complete_days(seen, table, DAILY_COUNTS_SCHEMA, number, SETTLE_DAYS, count_orders)
 
-    return _start(rows, checkpoint, available_now, count)
+    return start_batches(rows, checkpoint, available_now, count)
 
 
 PAYMENT_DAYS_SCHEMA = T.StructType([*PAYMENT.read_schema.fields, T.StructField("day", T.DateType())])
@@ -142,7 +143,7 @@ def hourly_payment_attempts(
         seen = read_batches(batch.sparkSession, f"{table}_seen", PAYMENT_DAYS_SCHEMA).where(F.col("batch") <= number)
         publish_complete_days(seen, table, HOURLY_SCHEMA, number, SETTLE_DAYS, count_attempts)
 
-    return _start(rows, checkpoint, available_now, count)
+    return start_batches(rows, checkpoint, available_now, count)
 
 
 def close_windows(spark: SparkSession, table: str, seen_schema: T.StructType, schema: T.StructType, count) -> DataFrame:
@@ -167,7 +168,7 @@ def dedupe_orders(
     A day's earlier rows are read only when rows of that day arrive, so nothing is remembered for the others.
     """
     rows = read_stream(spark, source, ORDERS, max_files).withColumn("day", utc_day("order_date"))
-    return _start(rows, checkpoint, available_now, lambda batch, n: add_unseen(batch, table, ORDER_ROWS_SCHEMA, n))
+    return start_batches(rows, checkpoint, available_now, lambda batch, n: add_unseen(batch, table, ORDER_ROWS_SCHEMA, n))
 
 
 # --- buying sessions --------------------------------------------------------
@@ -191,7 +192,7 @@ def order_triples(
         .where(F.col("customer_id").isNotNull())
         .select("order_id", "customer_id", "order_date", utc_day("order_date").alias("day"))
     )
-    return _start(rows, checkpoint, available_now, lambda batch, n: add_unseen(batch, table, TRIPLES_SCHEMA, n))
+    return start_batches(rows, checkpoint, available_now, lambda batch, n: add_unseen(batch, table, TRIPLES_SCHEMA, n))
 
 
 def sessions(triples: DataFrame, gap_seconds: int = 1800, chunk_seconds: int = 3600) -> DataFrame:
@@ -290,7 +291,7 @@ def join_orders_payments(
         )
         write_batch(pairs, table, number)
 
-    return _start(either, checkpoint, available_now, pair)
+    return start_batches(either, checkpoint, available_now, pair)
 
 
 # --- runners over an extract folder ---------------------------------------
