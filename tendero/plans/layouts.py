@@ -222,6 +222,41 @@ def write_orders_by_customer_recent(orders: DataFrame, path: str) -> None:
     )
 
 
+def write_orders_by_date_and_customer(orders: DataFrame, path: str, files: int = 64) -> None:
+    """Write one copy of orders of which both a date filter and a customer look-up read few files.
+
+    Orders are cut into slices of time with equally many rows, and each slice into ranges of
+    customers with equally many rows: about the square root of ``files`` of either. A day then lies in the
+    files of one or two slices, and a customer in about one file of each slice. A customer with more
+    orders than fit in a file takes several.
+    """
+    ensure_settings(orders.sparkSession)
+    slices = max(1, round(files**0.5))
+    ranges = max(1, round(files / slices))
+    micros = F.unix_micros("order_date")
+    inner = lambda parts: F.array(*[F.lit(i / parts) for i in range(1, parts)]).cast("array<double>")
+    below = lambda bounds, value: F.size(F.filter(bounds, lambda bound: bound < value))
+
+    times = orders.agg(F.percentile_approx(micros, inner(slices), 10_000)).first()[0] if slices > 1 else []
+    slice_of = below(F.array(*map(F.lit, times or [])).cast("array<bigint>"), micros)
+    rows = orders.distinct().withColumn("slice", slice_of)
+    # One row per slice, so its size is bounded by the number of files.
+    bounds = orders.select(slice_of.alias("slice"), "customer_id").groupBy("slice").agg(F.percentile_approx("customer_id", inner(ranges), 10_000).alias("bounds"))
+    first = F.coalesce(below(F.col("bounds"), F.col("customer_id")), F.lit(0))
+    # Bounds that are equal belong to one customer, whose orders are spread over their ranges.
+    same = F.coalesce(F.size(F.filter("bounds", lambda bound: bound == F.col("customer_id"))), F.lit(0))
+    spread = F.pmod(F.xxhash64("order_id"), F.greatest(same, F.lit(1)))
+    (
+        rows.join(F.broadcast(bounds), "slice")
+        .withColumn("file", (F.col("slice") * ranges + first + spread).cast("int"))
+        .repartitionById(slices * ranges, "file")
+        .sortWithinPartitions("customer_id", "order_date")
+        .select(*ORDER_COLUMNS)
+        .write.mode("errorifexists")
+        .parquet(path)
+    )
+
+
 def write_payments_by_status(payment: DataFrame, path: str) -> None:
     write_clustered(payment, path, [F.asc("payment_status"), F.asc("order_id"), F.asc("payment_id")])
 
@@ -383,6 +418,14 @@ def run_write_orders_by_customer_recent(spark: SparkSession, folder: str) -> Dat
     )
 
 
+def run_write_orders_by_date_and_customer(spark: SparkSession, folder: str) -> DataFrame:
+    from tendero.sources.tables import ORDERS
+
+    return _clustered_job(
+        spark, folder, "orders_by_both", "purchase_order", write_orders_by_date_and_customer, ORDERS.read_schema
+    )
+
+
 def run_write_payments_by_status(spark: SparkSession, folder: str) -> DataFrame:
     from tendero.sources.tables import PAYMENT
 
