@@ -16,6 +16,7 @@ result. An empty table gives an empty result. Extra columns are ignored.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -34,6 +35,8 @@ INLINE = set(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
     "strong sub sup time tt u var wbr".split()
 )
+# Elements that hold a piece of running text.
+TEXTS = INLINE | set("p h1 h2 h3 h4 h5 h6 blockquote pre li dt dd figcaption".split())
 # Regions in which content is looked for; an article or main element is one region with all it holds.
 WHOLE = {"article", "main"}
 CONTAINERS = WHOLE | {"body", "div", "section", "td"}
@@ -57,6 +60,11 @@ OTHER_TEXTS_NAMES = re.compile(
     )(?:$|[\s_-])"""
 )
 
+# Names that rule out a paragraph or heading of an article, where "header" or "share-price" say nothing.
+NOTICE_NAMES = re.compile(
+    r"(?i)ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|newsletter|subscri\w+|paywall"
+)
+
 SMOOTHING = 1.0
 # The threshold in standard deviations of the page's smoothed ratios.
 THRESHOLD = 1.0
@@ -78,6 +86,8 @@ class Element:
     visible: bool
     # Nothing inside is content, not even an article.
     barred: bool = False
+    # It is, or lies in, an article or main element.
+    whole: bool = False
 
 
 @dataclass
@@ -89,6 +99,8 @@ class BlockReader(HTMLParser):
     def __post_init__(self):
         super().__init__(convert_charrefs=True)
         self.open = [Element("html", 0, True, True)]
+        # How many elements of each tag are open, so that a stray tag costs no search.
+        self.n_open: Counter[str] = Counter()
         self.parts: list[str] = []
         self.tags = 0
         self.regions = 0
@@ -100,11 +112,17 @@ class BlockReader(HTMLParser):
             self.tags = 0
         self.parts = []
 
+    def _close_from(self, at: int) -> None:
+        self.n_open.subtract(element.tag for element in self.open[at:])
+        del self.open[at:]
+
     def _end_open(self, tags: set[str]) -> None:
         """Close the innermost open element of ``tags``, unless a container lies between."""
+        if not any(self.n_open[tag] for tag in tags):
+            return
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at].tag in tags:
-                del self.open[at:]
+                self._close_from(at)
                 return
             if self.open[at].tag in SCOPES:
                 return
@@ -126,17 +144,24 @@ class BlockReader(HTMLParser):
         outer, names = self.open[-1], dict(attrs)
         region = outer.region
         named = " ".join(names.get(k) or "" for k in ("class", "id", "role"))
-        by_name = tag not in WHOLE | {"body", "html"} and NO_CONTENT_NAMES.search(named) is not None
-        barred = outer.barred or tag in NO_CONTENT or "hidden" in names or (by_name and OTHER_TEXTS_NAMES.search(named) is not None)
+        if outer.whole and tag in TEXTS:
+            by_name = any(map(NOTICE_NAMES.fullmatch, named.split()))
+            other_text = False
+        else:
+            by_name = tag not in WHOLE | {"body", "html"} and NO_CONTENT_NAMES.search(named) is not None
+            # An article can itself be a comment or a teaser of another one.
+            other_text = tag not in ("main", "body", "html") and OTHER_TEXTS_NAMES.search(named) is not None
+        barred = outer.barred or tag in NO_CONTENT or "hidden" in names or other_text
         # A name like "has-sidebar" may stand on a wrapper around the whole page, its article included.
         content = not barred and (tag in WHOLE or (outer.content and not by_name))
-        whole = any(e.tag in WHOLE for e in self.open)
-        if tag in CONTAINERS and (not whole or (content and not outer.content)):
+        if tag in CONTAINERS and (not outer.whole or (content and not outer.content)):
             self.regions += 1
             region = self.regions
         if tag in INLINE and content != outer.content:
             self._end_block()
-        self.open.append(Element(tag, region, content, outer.visible and tag not in INVISIBLE, barred))
+        visible = outer.visible and tag not in INVISIBLE
+        self.open.append(Element(tag, region, content, visible, barred, outer.whole or tag in WHOLE))
+        self.n_open[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         # In HTML the slash means nothing: only void elements end at once.
@@ -146,11 +171,13 @@ class BlockReader(HTMLParser):
         self.tags += 1
         if tag not in INLINE:
             self._end_block()
+        if not self.n_open[tag]:
+            return
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at].tag == tag:
                 if self.open[at].content != self.open[at - 1].content:
                     self._end_block()
-                del self.open[at:]
+                self._close_from(at)
                 return
             # An inline end tag closes nothing beyond its own block.
             if tag in INLINE and self.open[at].tag not in INLINE:

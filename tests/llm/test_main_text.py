@@ -1,3 +1,5 @@
+import time
+
 from html import escape
 
 import pytest
@@ -60,3 +62,28 @@ def test_query_returns_every_page(spark, tmp_path):
     spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
     got = sorted(map(tuple, run_main_text(spark, str(tmp_path)).collect()), key=str)
     assert got == sorted([(1, "u", BODY, len(BODY))] * 2 + [(None, None, "", 0)], key=str)
+
+
+LONG = "This is a long sentence of the article, with enough words in it to count as running text. " * 3
+
+
+@pytest.mark.parametrize(
+    "html, want",
+    [
+        # Comments and teasers that are articles themselves.
+        (f"<article><p>{LONG}</p></article><section><article class='comment'><p>{LONG}</p></article></section>", LONG.strip()),
+        (f"<main><p>{LONG}</p></main><section><article class='related-post'><p>{LONG}</p></article></section>", LONG.strip()),
+        # Names on headings and paragraphs that mean something else there.
+        (f"<article><h1 class='header'>Title</h1><p>{LONG}</p><p class='share-price'>The share price rose.</p></article>", f"Title\n{LONG.strip()}\nThe share price rose."),
+        (f"<article><p>{LONG}</p><p class='cookie notice'>We use cookies.</p></article>", LONG.strip()),
+    ],
+)
+def test_names_inside_and_on_articles(html, want):
+    assert main_text(f"<html><body>{html}</body></html>") == want
+
+
+@pytest.mark.parametrize("tags", ["<div>", "<h1>", "<b>", "<li>", "<div></p></x>"])
+def test_unclosed_tags_take_linear_time(tags):
+    start = time.process_time()
+    assert main_text(f"{tags}word " * 100_000).startswith("word")
+    assert time.process_time() - start < 10
