@@ -20,6 +20,9 @@ CORRUPT = "_corrupt_record"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 SHOP_EXTRACTS = ("shopper", "catalog_product", "purchase_order", "order_line", "order_payment")
 
+# Stands for a quoted empty field while a file is read, as Spark would take it for a null.
+EMPTY = "\ufdd0"
+
 CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
@@ -41,12 +44,17 @@ def write_csv_extract(df: DataFrame, path: str) -> None:
 def read_csv_extract(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """Parse CSV files with the declared schema; a record that does not fit keeps its text in ``_corrupt_record``."""
     schema = T.StructType([*spec.read_schema.fields, T.StructField(CORRUPT, T.StringType())])
+    texts = [name for name, kind in spec.columns if kind == T.StringType()]
     return (
         spark.read.options(**CSV_OPTIONS)
+        .option("emptyValue", EMPTY)
+        # Quoted values may hold line breaks, so a file is read by one task.
+        .option("multiLine", "true")
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)
         .schema(schema)
         .csv(path)
+        .withColumns({name: F.when(F.col(name) == EMPTY, "").otherwise(F.col(name)) for name in texts})
         .withColumn("_file", F.input_file_name())
     )
 
