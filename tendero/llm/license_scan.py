@@ -33,22 +33,37 @@ PHRASES = {
     "mit license": "mit",
 }
 
-# Common license notices, and their labels.
+# Families of sibling licenses: what tells each one's name from the others'.
+CREATIVE_COMMONS = {
+    "cc-by": "Attribution",
+    "cc-by-sa": "Attribution-ShareAlike",
+    "cc-by-nc": "Attribution-NonCommercial",
+    "cc-by-nd": "Attribution-NoDerivatives",
+    "cc-by-nc-sa": "Attribution-NonCommercial-ShareAlike",
+    "cc-by-nc-nd": "Attribution-NonCommercial-NoDerivatives",
+}
+GNU = {"gpl": "", "lgpl": "Lesser ", "agpl": "Affero "}
+
+# Common license notices, and their labels. All siblings of a license are here, as each is told from the others by the best match.
 NOTICES = [
     ("apache", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License."),
     ("apache", "Licensed under the Apache License, Version 2.0."),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("cc-by", "Licensed under CC BY 4.0."),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
-    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("gpl", "This work is licensed under the GNU General Public License, version 3."),
-    ("gpl", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"),
-    ("lgpl", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
+    ("cc0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    ("cc0", "This work is dedicated to the public domain under CC0 1.0 Universal."),
+    ("epl", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("mit", "Released under the MIT License."),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("public-domain", "This is free and unencumbered software released into the public domain."),
+    *((label, f"This work is licensed under a Creative Commons {name} 4.0 International License.") for label, name in CREATIVE_COMMONS.items()),
+    *((label, f"Licensed under {label.upper().replace('-', ' ', 1)} 4.0.") for label in CREATIVE_COMMONS),
+    *((label, f"This work is licensed under the GNU {name}General Public License, version 3.") for label, name in GNU.items()),
+    *(
+        (label, f"you can redistribute it and/or modify it under the terms of the GNU {name}General Public License as published by the Free Software Foundation")
+        for label, name in GNU.items()
+    ),
 ]
 
 RUN = 3

@@ -1,7 +1,7 @@
 import random
 import re
 
-from tendero.llm.license_scan import NOTICES, find_licenses
+from tendero.llm.license_scan import CREATIVE_COMMONS, LEAST_SCORE, NEIGHBOURS, NOTICES, RUN, find_licenses
 
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
@@ -42,7 +42,7 @@ def test_notices_are_found_by_their_wording(spark):
     filler = "other words stand around it "
     texts = [filler * 3 + text + " " + filler * 3 for _, text in NOTICES]
     # A word added and one changed in the middle, a mere fragment, and words in another order.
-    grant = NOTICES[11][1]
+    grant = next(text for label, text in NOTICES if label == "mit" and "charge" in text)
     texts += [grant.replace("of charge", "of any charge").replace("copy", "duplicate"), "to any person obtaining a copy of", " ".join(sorted(grant.split()))]
     got = scan(spark, texts)
     for i, (label, _) in enumerate(NOTICES):
@@ -60,6 +60,54 @@ def test_sibling_licenses_are_told_apart(spark):
     assert [got[i].labels for i in range(6)] == [*texts.values(), "cc-by-sa,gpl,lgpl", "cc-by"]
 
 
+def test_every_license_gets_its_own_label_only(spark):
+    cc = "Except where noted, this work is licensed under a Creative Commons {} 4.0 International License. Ask first."
+    texts = {cc.format(name): label for label, name in CREATIVE_COMMONS.items()} | {f"(c) 2020 Ana. {text} All else is up to you.": label for label, text in NOTICES}
+    got = scan(spark, [*texts])
+    for i, (text, label) in enumerate(texts.items()):
+        # A phrase like "CC BY" names its license also at the start of "CC BY-SA".
+        assert set(got[i].labels.split(",")) == {label, *filter(None, got[i].base_labels.split(","))}, text
+
+
+def voted(text):
+    """The labels by the same rules, written plainly: merged diagonals of each notice, then the best of overlapping spans."""
+    split = lambda t: re.findall("[a-z0-9]+", t.lower())
+    runs = lambda words: [tuple(words[i : i + RUN]) for i in range(len(words) - RUN + 1)]
+    here, spans = runs(split(text)), []
+    for number, (label, notice) in enumerate(NOTICES):
+        there = runs(split(notice))
+        votes = sorted((at - place, at, place) for at, run in enumerate(here) for place, other in enumerate(there) if run == other)
+        copies = []
+        for vote in votes:
+            if not copies or vote[0] - copies[-1][-1][0] > NEIGHBOURS:
+                copies.append([])
+            copies[-1].append(vote)
+        for copy in copies:
+            first, last, found = min(v[1] for v in copy), max(v[1] for v in copy), len({v[2] for v in copy})
+            score = min(1.0, found / max(len(there), last - first + 1))
+            if score >= LEAST_SCORE:
+                spans.append((score, found, number, label, first, last + RUN - 1))
+    kept = []
+    for span in sorted(spans, reverse=True):
+        if all(span[4] > k[5] or k[4] > span[5] for k in kept):
+            kept.append(span)
+    return {k[3] for k in kept}
+
+
+def test_votes_equal_a_plain_count(spark):
+    rng = random.Random(11)
+    texts = []
+    for _ in range(150):
+        words = " and also ".join(text for _, text in rng.sample(NOTICES, rng.randrange(1, 4))).split()
+        for _ in range(rng.randrange(8)):
+            at = rng.randrange(len(words))
+            words[at : at + rng.randrange(3)] = rng.choices(["other", "the", "license"], k=rng.randrange(3))
+        texts.append(" ".join(words))
+    got = scan(spark, texts)
+    for i, text in enumerate(texts):
+        assert set(filter(None, got[i].labels.split(","))) == voted(text) | set(filter(None, got[i].base_labels.split(","))), text
+
+
 def test_repeated_rows_and_empty_table(spark):
     df = spark.createDataFrame([(1, "Released under the MIT License.")] * 2 + [(None, None)], "doc_id long, text string")
     assert sorted(map(tuple, find_licenses(df).collect()), key=str) == sorted(
