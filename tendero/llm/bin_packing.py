@@ -9,7 +9,7 @@ to the next until a sequence is compatible. Longer documents are placed first.
 Documents longer than a sequence are cut: full pieces fill sequences of their own, and the
 last piece is packed like a document. Nothing is dropped or shortened.
 
-Duplicate clusters are the near-duplicate components of the texts' fingerprints. Texts with the
+Duplicate clusters are the near-duplicate components of fingerprints of the texts' tokens. Texts with the
 same tokens are one cluster too, even if they differ in white space or case.
 
 Rows are dealt at random, but repeatably, over groups of about ``GROUP_ROWS`` pieces, and each group is
@@ -24,7 +24,6 @@ apart from each other if they share a cluster. An empty table gives an empty res
 from __future__ import annotations
 
 from collections import defaultdict
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,14 +32,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tendero.llm.simhash_trees import SHINGLE_WORDS, linked_fingerprints, majority_bits
+from tendero.llm.simhash_trees import linked_fingerprints, majority_bits
 from tendero.llm.storage import stored
 from tendero.llm.token_files import shared_encoder, vocabulary_path
-from tendero.llm.words import WordHashes, column_bytes, window_hashes
+from tendero.llm.words import column_bytes, mixed
 from tendero.operators.components import star_edges
 
 CAPACITY = 2048
 GROUP_ROWS = 4096
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 _PLACES = "sequence string, place int, doc_id long, first_token long, n_tokens long"
 
 
@@ -155,23 +155,27 @@ def pack_sequences(sizes: DataFrame, capacity: int = CAPACITY, group_rows: int =
     return full.unionByName(packed)
 
 
-@cache
-def shared_word_hashes() -> WordHashes:
-    """This process's word hashes, so that later tasks find them cached."""
-    return WordHashes()
+def shingle_hashes(tokens: np.ndarray) -> np.ndarray:
+    """One hash per run of eight tokens, about four words, from a random number per token.
+
+    Runs are doubled three times; a text too short for that keeps its longest.
+    """
+    for size in (1, 2, 4):
+        if len(tokens) > size:
+            tokens = tokens[:-size] * _STEP + tokens[size:]
+    return tokens
 
 
 def token_counts(docs: DataFrame, vocabulary: str) -> DataFrame:
     """(doc_id, source, n_tokens, tokens, bits): the text's number of tokens, their hash and the fingerprint."""
 
     def measure(texts: pa.Array) -> pa.Array:
-        encoder, hashed = shared_encoder(vocabulary), shared_word_hashes()
+        encoder = shared_encoder(vocabulary)
+        numbers = mixed(np.arange(1, 1 + encoder.tokenizer.get_vocab_size(), dtype=np.uint64))
         ids, prints = [], []
         for text in column_bytes(texts):
-            words = encoder.words(text)
-            ids.append(b"".join(map(encoder.__getitem__, words)))
-            # A text of fewer words than a shingle is one shingle.
-            prints.append(majority_bits(window_hashes(hashed.of(words), max(1, min(SHINGLE_WORDS, len(words))))))
+            ids.append(encoder.encode(text))
+            prints.append(majority_bits(shingle_hashes(numbers[np.frombuffer(ids[-1], encoder.dtype)])))
         sizes = pa.array([len(i) // encoder.dtype.itemsize for i in ids], pa.int64())
         hashes = np.array([xxhash.xxh3_64_intdigest(i) for i in ids], np.uint64)
         bits = np.array(prints, np.uint64)

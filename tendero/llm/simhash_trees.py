@@ -50,7 +50,11 @@ def majority_bits(hashes: np.ndarray) -> int:
     ones = np.zeros(64, np.int64)
     for at in range(0, len(hashes), _BLOCK):
         octets = hashes[at : at + _BLOCK].astype("<u8", copy=False).view(np.uint8).reshape(-1, 8)
-        ones += np.unpackbits(octets, axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
+        bits = np.unpackbits(octets, axis=1, bitorder="little")
+        # Up to 255 bits can be counted in a byte, which is much quicker than in wider numbers.
+        whole = len(bits) // 255 * 255
+        ones += bits[whole:].sum(axis=0, dtype=np.uint8)
+        ones += bits[:whole].reshape(-1, 255, 64).sum(axis=1, dtype=np.uint8).sum(axis=0, dtype=np.int64)
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<u8")[0])
 
 
