@@ -27,7 +27,7 @@ def similar_sets(sets: DataFrame, least: float) -> DataFrame:
 
     Similarity is the number of shared grams over that of all grams of both. Each set's grams are put in order from the
     rarest to the most frequent. Two sets that are similar enough then share one of their first few, so only sets
-    that meet in such a rare gram are compared, and none is missed. Grams that half the catalog has bring no sets together.
+    that meet in such a rare gram are compared, and none is missed.
     """
     grams = sets.select("id", F.explode("grams").alias("gram"))
     frequency = grams.groupBy("gram").agg(F.count("*").alias("n"))
