@@ -192,17 +192,27 @@ def _shards(prints: DataFrame, max_bits: int) -> DataFrame:
     return prints.select(F.explode(F.array(*[k.cast("long") for k in keys])).alias("shard"), "bits")
 
 
+def _fewer_links(links: DataFrame) -> DataFrame:
+    """Links (src, dst) that connect the same fingerprints as ``links``, about one for each.
+
+    A fingerprint has a link in each of its shards, often to different ones. All of these, and the
+    fingerprint itself, are linked to the smallest of them instead.
+    """
+    # One entry per shard of a fingerprint at most.
+    near = links.groupBy("src").agg(F.collect_set("dst").alias("near")).withColumn("dst", F.array_min("near"))
+    return near.select(F.explode(F.concat(F.array("src"), "near")).alias("src"), "dst").where("src != dst").distinct()
+
+
 def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, also: DataFrame | None = None) -> DataFrame:
     """(bits, component) for a table of distinct ``bits``; a component is named by one of its fingerprints.
 
     ``also`` holds further links (src, dst) between fingerprints, however far apart.
     """
-    links = (
+    links = _fewer_links(
         _shards(prints, max_bits)
         .repartition("shard")
         .sortWithinPartitions("shard", "bits")
         .mapInArrow(_shard_links(max_bits), "src long, dst long")
-        .distinct()
     )
     links = stored(links if also is None else links.unionByName(also), "simhash_links")
     linked = connected_components(links.select(F.explode(F.array("src", "dst")).alias("id")).distinct(), links)

@@ -4,6 +4,7 @@ import re
 import numpy as np
 import xxhash
 
+from tendero.llm import simhash_trees
 from tendero.llm.simhash_trees import Forest, components, keep_one_per_group, local_components
 
 
@@ -83,3 +84,15 @@ def test_different_texts_without_or_with_one_id_all_stay(spark):
     rows = [(None, "a b c d e"), (None, "f g h i j"), (None, "f g h i j"), (3, "k l m n o"), (3, "p q r s t"), (4, "p q r s t"), (None, "k l m n o")]
     kept = keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[1], rows[3], rows[4]], key=str)
+
+
+def test_a_large_group_has_about_one_link_per_fingerprint(spark, monkeypatch):
+    """Made-up fingerprints of one large group of near copies, each up to two bits from its centre."""
+    rng, centre, given = random.Random(3), 0x1234_5678_9ABC_DEF0, []
+    values = sorted({centre ^ (1 << rng.randrange(63)) ^ (1 << rng.randrange(63)) for _ in range(1500)})
+    plain = simhash_trees.connected_components
+    monkeypatch.setattr(simhash_trees, "connected_components", lambda ids, links: given.append(links.count()) or plain(ids, links))
+    prints = spark.createDataFrame([(v,) for v in values], "bits long")
+    found = simhash_trees.linked_fingerprints(prints).collect()
+    assert {r.component for r in found} == {values[0]} and len(found) == len(values)
+    assert given[0] < 1.5 * len(values)
