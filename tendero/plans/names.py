@@ -11,6 +11,10 @@ from tendero.sources.tables import Extracts
 #: The longest runs of letters and decimal digits.
 WORD = r"[\p{L}\p{Nd}]+"
 
+#: Sets in one part of a frequent gram, and the number of tasks that parts are dealt over.
+PART_SETS = 200
+TASKS = 200
+
 
 def word_grams(text: Column) -> Column:
     """The distinct grams of all words of ``text`` in lower case, each padded with two spaces before and one after."""
@@ -34,13 +38,20 @@ def similar_sets(sets: DataFrame, least: float) -> DataFrame:
     ordered = grams.join(frequency, "gram").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("n", "gram"))).alias("grams"))
     # The small term keeps a product such as 0.7 x 10 from being rounded up to the next whole number.
     first = F.col("size") - F.ceil(F.col("size") * least - 1e-9) + 1
-    ordered = ordered.select("id", F.col("grams.gram").alias("grams"), F.size("grams").alias("size"))
+    ordered = ordered.select("id", F.col("grams.gram").alias("grams"), F.col("grams.n").alias("n"), F.size("grams").alias("size"))
     ordered = ordered.withColumn("first", F.slice("grams", F.lit(1), first.cast("int")))
-    keyed = ordered.withColumn("gram", F.explode("first"))
-    a, b = (keyed.select("gram", *(F.col(c).alias(f"{c}_{side}") for c in ordered.columns)) for side in "ab")
+    # The sets of a frequent gram are cut into parts, and each part is compared with all of them in a task of its own.
+    met = ordered.select("*", F.posexplode("first").alias("at", "gram")).withColumn("parts", F.ceil(F.col("n")[F.col("at")] / PART_SETS))
+    part_of = {"a": F.pmod(F.xxhash64("id"), F.col("parts")), "b": F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))}
+    columns = ("id", "grams", "size", "first")
+    a, b = (
+        # With a given number of tasks Spark joins none of them: rows are few and small, but their pairs are many.
+        met.select("gram", part_of[side].alias("part"), *(F.col(c).alias(f"{c}_{side}") for c in columns)).repartition(TASKS, "gram", "part")
+        for side in "ab"
+    )
     shared = F.size(F.array_intersect("grams_a", "grams_b"))
     return (
-        a.join(b, "gram")
+        a.join(b.hint("shuffle_hash"), ["gram", "part"])
         .where("id_a < id_b")
         .where(F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * least - 1e-9)
         # Sets that meet in several grams are compared at the first only.

@@ -2,8 +2,10 @@ import itertools
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from shop_helpers import assert_same_rows, check_against_sql, data_dir, rows_of_spark
+from tendero.plans import names as module
 from tendero.plans.names import SIMILAR_PRODUCT_NAMES_SQL, run_similar_product_names, similar_product_names
 
 
@@ -32,3 +34,12 @@ def test_every_pair_over_the_threshold_is_found(spark, least):
     got = rows_of_spark(similar_product_names(catalog, least))
     assert_same_rows(got, [(a, b, ("num", f"{s:.9g}")) for a, b, s in want])
     assert similar_product_names(catalog.limit(0), least).isEmpty()
+
+
+def test_a_frequent_piece_is_compared_in_many_tasks(spark, monkeypatch):
+    """Made-up sets of which all pairs are alike and meet in the same piece."""
+    monkeypatch.setattr(module, "PART_SETS", 5, raising=False)
+    sets = spark.createDataFrame([(f"{i:02}", ["a", "b", "c", f"{i}"]) for i in range(40)], "id string, grams array<string>")
+    found = module.similar_sets(sets, 0.6).select("id_a", "id_b", F.spark_partition_id().alias("task")).collect()
+    assert sorted((r.id_a, r.id_b) for r in found) == list(itertools.combinations([f"{i:02}" for i in range(40)], 2))
+    assert len({r.task for r in found}) > 3
