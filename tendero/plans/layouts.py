@@ -291,6 +291,10 @@ CATEGORY_PRODUCT_IDS_SQL = "SELECT DISTINCT product_id FROM catalog_product WHER
 
 # --- bucketed copies -------------------------------------------------------
 
+# Rows that one task sorts and writes as a bucket.
+BUCKET_ROWS = 500_000
+
+
 def write_bucketed(df: DataFrame, table: str, key: str, n: int, path: str) -> None:
     """Save distinct rows as an external table hashed into ``n`` buckets on ``key``.
 
@@ -310,6 +314,11 @@ def write_bucketed(df: DataFrame, table: str, key: str, n: int, path: str) -> No
     )
 
 
+def bucket_count(*tables: DataFrame, least: int = 8) -> int:
+    """A number of buckets for ``tables`` that are joined, so that no bucket has many more than ``BUCKET_ROWS`` rows."""
+    return max(least, *(-(-t.count() // BUCKET_ROWS) for t in tables))
+
+
 def bucketed_order_payment_join(spark: SparkSession, orders_table: str, payments_table: str) -> DataFrame:
     """Join two tables bucketed alike on order_id; the plan has no exchange.
 
@@ -479,8 +488,9 @@ def run_top_cities_from_stored_copies(spark: SparkSession, folder: str) -> DataF
     return top_cities_from_copies(x.shopper, x.purchase_order, lines, products)
 
 
-def run_bucketed_order_payment_join(spark: SparkSession, folder: str, n: int = 8) -> DataFrame:
+def run_bucketed_order_payment_join(spark: SparkSession, folder: str, n: int | None = None) -> DataFrame:
     x = Extracts(spark, folder)
+    n = n or bucket_count(x.purchase_order, x.order_payment)
     out = work_dir(spark, "bucketed")
     tag = uuid.uuid4().hex[:10]
     orders_table, payments_table = f"orders_bucketed_{tag}", f"payments_bucketed_{tag}"
@@ -491,7 +501,7 @@ def run_bucketed_order_payment_join(spark: SparkSession, folder: str, n: int = 8
 
 # --- refresh after a load ---------------------------------------------------
 
-def refresh_layouts(spark: SparkSession, x: Extracts, target: str, buckets: int = 8) -> DataFrame:
+def refresh_layouts(spark: SparkSession, x: Extracts, target: str, buckets: int | None = None) -> DataFrame:
     """Rebuild every derived layout from the current tables into a new generation under ``target``.
 
     Layouts go stale with each load, unlike indexes, so all of them are
@@ -525,6 +535,7 @@ def refresh_layouts(spark: SparkSession, x: Extracts, target: str, buckets: int
         path = f"{generation}/{name}"
         job(path)
         built.append((name, path))
+    buckets = buckets or bucket_count(x.purchase_order, x.order_payment)
     for name, df in (("orders_bucketed", x.purchase_order), ("payments_bucketed", x.order_payment)):
         path = f"{generation}/{name}"
         write_bucketed(df, f"{name}_{tag}", "order_id", buckets, path)
