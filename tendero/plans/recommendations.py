@@ -3,9 +3,11 @@
 Buyers and products are factorised as implicit feedback: what counts is whether a customer bought a
 product, not how often. Each buyer then gets the products that suit them best and that they have
 not bought yet, where a product's popularity counts most and the buyer's taste decides between
-products of similar popularity. Candidates are the products that fit a buyer best and the most popular
-ones. A buyer of n products needs n + 10 of either to be sure that ten new ones are left, so
-the number of candidates grows with what was bought, and never with buyers times products.
+products of similar popularity.
+
+Not every buyer is compared with every product. A buyer of n products has ten new ones among the n + 10 most
+popular. The tenth best of those sets a mark, and taste adds at most the product of two vector lengths to a
+product's popularity. So only the products that could reach the mark are looked at besides.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ import datetime as dt
 import json
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tendero.operators.ranking import global_position
@@ -25,6 +27,9 @@ LEARN_BEFORE = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 LISTED = 10
 # How much a perfect fit adds to a product's popularity, which is 1 for the most popular one.
 TASTE_WEIGHT = 0.1
+# Steps in which lengths of taste vectors and scores are rounded to find who can reach a mark: four to a factor of two.
+STEPS = 4
+LOWEST_STEP = -20 * STEPS
 
 
 def purchases(orders: DataFrame, order_line: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -46,30 +51,16 @@ def fit_taste(bought: DataFrame) -> ALSModel:
 
 
 def best_unbought(candidates: DataFrame, bought: DataFrame) -> DataFrame:
-    """(customer_id, rank, product_id): each customer's ten best candidates that they have not bought."""
+    """(customer_id, rank, product_id, score): each customer's ten best candidates that they have not bought."""
     best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
         candidates.join(bought, ["customer_id", "product_id"], "left_anti")
         .withColumn("rank", F.row_number().over(best))
         .where(F.col("rank") <= LISTED)
-        .select("customer_id", "rank", "product_id")
+        .select("customer_id", "rank", "product_id", "score")
     )
 
 
-def fitting_products(model: ALSModel, buyers: DataFrame) -> DataFrame:
-    """(customer, product): the products that fit each buyer best, ten more than they bought.
-
-    Buyers are taken in groups of similar ``n_bought``, as one call gives all the same number.
-    """
-    most, size, low, found = buyers.agg(F.max("n_bought")).first()[0], 2 * LISTED, 0, None
-    while low <= most:
-        group = buyers.where((F.col("n_bought") >= low) & (F.col("n_bought") <= size - LISTED))
-        fits = model.recommendForUserSubset(group, size).select("customer", F.explode("recommendations.product").alias("product"))
-        found = fits if found is None else found.unionByName(fits)
-        low, size = size - LISTED + 1, 4 * size
-    return found
-
-
 def with_popularity(products: DataFrame, bought: DataFrame) -> DataFrame:
     """``products`` with their ``popularity``, from 0 to 1, and their ``place`` by number of buyers."""
     counts = bought.groupBy("product_id").agg(F.count("*").alias("n"))
@@ -79,18 +70,56 @@ def with_popularity(products: DataFrame, bought: DataFrame) -> DataFrame:
 
 
 def popular_products(buyers: DataFrame, products: DataFrame) -> DataFrame:
-    """(customer_id, customer, product_id, product, score): the most popular products, ten more than each customer bought."""
+    """(customer_id, customer, product_id, product, popularity, score): the most popular products, ten more than each customer bought."""
     places = F.explode(F.sequence(F.lit(1).cast("long"), F.col("n_bought").cast("long") + LISTED))
     listed = buyers.select("customer_id", "customer", places.alias("place")).join(products, "place")
-    return listed.select("customer_id", "customer", "product_id", "product", (-F.col("place")).alias("score"))
+    return listed.select("customer_id", "customer", "product_id", "product", "popularity", (-F.col("place")).alias("score"))
 
 
-def suited_products(model: ALSModel, buyers: DataFrame, products: DataFrame) -> DataFrame:
-    """(customer_id, product_id, score): each buyer's candidates by popularity and taste."""
-    pairs = fitting_products(model, buyers).unionByName(popular_products(buyers, products).select("customer", "product")).distinct()
+def rated(model: ALSModel, pairs: DataFrame) -> DataFrame:
+    """(customer_id, product_id, score) of pairs that know their ``popularity``."""
     score = F.col("popularity") + TASTE_WEIGHT * F.col("prediction")
-    rated = model.transform(pairs).join(products, "product").join(buyers, "customer")
-    return rated.select("customer_id", "product_id", score.alias("score"))
+    return model.transform(pairs).select("customer_id", "product_id", score.alias("score"))
+
+
+def _length(features: str) -> Column:
+    return F.sqrt(F.aggregate(features, F.lit(0.0), lambda total, x: total + x * x))
+
+
+def _step(value: Column) -> Column:
+    """The step at or below ``value``. All very small values share the lowest one."""
+    return F.when(value > 2.0 ** (LOWEST_STEP / STEPS), F.floor(F.log2(value) * STEPS)).otherwise(LOWEST_STEP).cast("int")
+
+
+def contenders(model: ALSModel, marks: DataFrame, products: DataFrame) -> DataFrame:
+    """Pairs of a buyer and a product beyond the buyer's n + 10 most popular ones that may score as high as the buyer's ``mark``.
+
+    Buyers are put together by the length of their taste vector, rounded up. This and a product's own length
+    bound its score for all of them, so buyers and products meet by steps of that bound.
+    """
+    lengths = model.userFactors.select(F.col("id").alias("customer"), (_step(_length("features")) + 1).alias("taste"))
+    buyers = marks.join(lengths, "customer")
+    tastes = F.broadcast(buyers.select("taste").distinct())
+    # Scores are computed in single precision, so the bound is a little wider.
+    bound = F.col("popularity") + TASTE_WEIGHT * 1.001 * F.pow(F.lit(2.0), F.col("taste") / STEPS) * F.col("length") + 1e-6
+    bounded = products.join(model.itemFactors.select(F.col("id").alias("product"), _length("features").alias("length")), "product")
+    bounded = bounded.crossJoin(tastes).withColumn("bound", bound).withColumn("step", _step(F.col("bound")))
+    highest = bounded.agg(F.max("step")).first()[0]
+    reached = buyers.withColumn("step", F.explode(F.sequence(_step(F.col("mark")), F.greatest(_step(F.col("mark")), F.lit(highest)))))
+    beyond = (F.col("place") > F.col("n_bought") + LISTED) & (F.col("bound") >= F.col("mark"))
+    return reached.join(bounded, ["taste", "step"]).where(beyond).select("customer_id", "customer", "product_id", "product", "popularity")
+
+
+def suited_products(model: ALSModel, buyers: DataFrame, products: DataFrame, bought: DataFrame, path: str) -> DataFrame:
+    """(customer_id, product_id, score): products among which are each buyer's ten best by popularity and taste.
+
+    The best of the most popular ones are kept under ``path``.
+    """
+    popular = popular_products(buyers, products).drop("score")
+    best = stored(best_unbought(rated(model, popular), bought), path)
+    # Who has fewer than ten has bought nearly everything, and all the rest was among the most popular.
+    marks = best.where(F.col("rank") == LISTED).select("customer_id", F.col("score").alias("mark")).join(buyers, "customer_id")
+    return best.drop("rank").unionByName(rated(model, contenders(model, marks, products)))
 
 
 def unsold_products(buyers: DataFrame, bought: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -108,6 +137,12 @@ def hit_share(listed: DataFrame, later: DataFrame) -> float:
     return hits / (later.select("customer_id").distinct().count() or 1)
 
 
+def stored(rows: DataFrame, path: str) -> DataFrame:
+    """``rows``, written once and read from there by every later step."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def recommend(history: DataFrame, catalog: DataFrame, path: str, learn_before: dt.datetime = LEARN_BEFORE) -> DataFrame:
     """Ten new products for every customer in ``history`` (see ``purchases``) who bought before ``learn_before``.
 
@@ -115,18 +150,17 @@ def recommend(history: DataFrame, catalog: DataFrame, path: str, learn_before: d
     popular, are saved under ``path``.
     """
     spark = history.sparkSession
-    history.write.parquet(f"{path}/purchases")
-    history = spark.read.schema(history.schema).parquet(f"{path}/purchases")
+    history = stored(history, f"{path}/purchases")
     old = history.where(F.col("order_date") < F.lit(learn_before)).select("customer_id", "product_id")
     if old.isEmpty():
         return spark.createDataFrame([], "customer_id long, rank int, product_id long")
-    products = with_popularity(numbered(old, "product_id", "product"), old)
+    products = stored(with_popularity(numbered(old, "product_id", "product"), old), f"{path}/products")
     customers = numbered(old, "customer_id", "customer")
-    buyers = customers.join(old.groupBy("customer_id").agg(F.count("*").cast("int").alias("n_bought")), "customer_id")
-    model = fit_taste(old.join(products, "product_id").join(customers, "customer_id").select("customer", "product"))
+    buyers = stored(customers.join(old.groupBy("customer_id").agg(F.count("*").cast("int").alias("n_bought")), "customer_id"), f"{path}/buyers")
+    model = fit_taste(old.join(products, "product_id").join(buyers, "customer_id").select("customer", "product"))
     model.save(f"{path}/model")
-    candidates = suited_products(model, buyers, products).unionByName(unsold_products(buyers, old, catalog))
-    best_unbought(candidates, old).write.parquet(f"{path}/recommendations")
+    candidates = suited_products(model, buyers, products, old, f"{path}/popular").unionByName(unsold_products(buyers, old, catalog))
+    best_unbought(candidates, old).drop("score").write.parquet(f"{path}/recommendations")
     listed = spark.read.parquet(f"{path}/recommendations")
     later = history.where(F.col("order_date") >= F.lit(learn_before)).join(buyers, "customer_id", "left_semi")
     popular = best_unbought(popular_products(buyers, products), old)
