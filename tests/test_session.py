@@ -1,5 +1,5 @@
 from tendero.plans.layouts import BUCKET_ROWS, bucket_count
-from tendero.session import TASK_BYTES
+from tendero.session import SCAN_BYTES, TASK_BYTES
 from tendero.sources.tables import Extracts
 
 
@@ -9,6 +9,12 @@ def test_shop_jobs_bound_what_one_task_takes(spark, small):
     assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == TASK_BYTES
 
 
+def test_shop_jobs_bound_what_one_task_reads_of_files(spark, small):
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    Extracts(spark, small)
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == SCAN_BYTES
+
+
 def test_buckets_grow_in_number_and_not_in_size(spark):
     assert bucket_count(spark.range(5), spark.range(0)) == 8
     assert bucket_count(spark.range(5), spark.range(20 * BUCKET_ROWS + 1)) == 21
