@@ -54,9 +54,12 @@ DEFAULT_RANGES = (
 
 def dated_orders(orders: DataFrame) -> DataFrame:
     """Distinct order rows with order_date as the UTC day (key: order_id, order_date)."""
-    return orders.distinct().select(
-        "order_id", "customer_id", utc_day("order_date").alias("order_date"), "status", "total_amount"
-    )
+    return with_order_day(orders.distinct())
+
+
+def with_order_day(orders: DataFrame) -> DataFrame:
+    """Order rows with order_date as the UTC day."""
+    return orders.select("order_id", "customer_id", utc_day("order_date").alias("order_date"), "status", "total_amount")
 
 
 def dated_order_key_violations(dated: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tendero.plans.layouts import category_product_ids, dated_orders, period_of
+from tendero.plans.layouts import category_product_ids, period_of, with_order_day
 from tendero.plans.search import email_trigrams, product_name_trigrams
 from tendero.session import ensure_settings
 from tendero.sources.tables import read_or_empty
@@ -50,18 +50,20 @@ class Layout:
     #: Column by which rows that are stored already are found; None if the layout keeps repeated rows.
     key: str | None = None
     by_month: bool = False
+    #: Repeated rows of a table are removed while it is written, where they meet in one range of the order.
+    once: bool = False
 
 
 # Exact copies of tables. They are refreshed first, as they tell which rows of a delivery are new.
 COPIES = (
-    Layout("write_orders_sorted_by_date", "purchase_order", DataFrame.distinct, ("order_date", "order_id"), "order_id"),
-    Layout("write_lines_sorted_by_product", "order_line", DataFrame.distinct, ("product_id", "order_item_id"), "order_item_id"),
-    Layout("write_payments_by_status", "order_payment", DataFrame.distinct, ("payment_status", "order_id", "payment_id"), "payment_id"),
+    Layout("write_orders_sorted_by_date", "purchase_order", lambda t: t, ("order_date", "order_id"), "order_id", once=True),
+    Layout("write_lines_sorted_by_product", "order_line", lambda t: t, ("product_id", "order_item_id"), "order_item_id", once=True),
+    Layout("write_payments_by_status", "order_payment", lambda t: t, ("payment_status", "order_id", "payment_id"), "payment_id", once=True),
 )
 # Layouts made from those new rows, or from sets of values of a table.
 DERIVED = (
     Layout("write_orders_by_customer_recent", "purchase_order", lambda t: t, ("customer_id", "order_date DESC", "order_id")),
-    Layout("write_orders_partitioned", "purchase_order", dated_orders, ("order_date", "order_id"), by_month=True),
+    Layout("write_orders_partitioned", "purchase_order", with_order_day, ("order_date", "order_id"), by_month=True),
     Layout("write_lines_covering_product", "order_line", lambda t: t.select(*COVERING_COLUMNS), ("product_id", "order_id")),
     Layout("write_lines_partitioned", "order_line_dated", lambda t: t, ("order_date", "order_id"), by_month=True),
     Layout("write_category_product_ids", "catalog_product", category_product_ids, ("product_id",), "product_id"),
@@ -89,9 +91,9 @@ def _write_run(rows: DataFrame, layout: Layout, root: str, run: int) -> None:
     if layout.by_month:
         parts, rows = ["period", "run"], rows.withColumn("period", period_of(F.col("order_date"), None))
         order = [F.asc("period"), *order]
+    laid = rows.withColumn("run", F.lit(run)).repartitionByRange(*order)
     (
-        rows.withColumn("run", F.lit(run))
-        .repartitionByRange(*order)
+        (laid.distinct() if layout.once else laid)
         .sortWithinPartitions(*order)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
