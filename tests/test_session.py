@@ -1,6 +1,8 @@
+from pyspark.sql import functions as F
+
 from tendero.plans.layouts import BUCKET_ROWS, bucket_count
 from tendero.session import SCAN_BYTES, TASK_BYTES
-from tendero.sources.tables import Extracts
+from tendero.sources.tables import Extracts, stored_bytes
 
 
 def test_shop_jobs_bound_what_one_task_takes(spark, small):
@@ -15,6 +17,27 @@ def test_shop_jobs_bound_what_one_task_reads_of_files(spark, small):
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == SCAN_BYTES
 
 
+def test_shuffles_get_more_parts_as_the_tables_grow(spark, tmp_path, monkeypatch):
+    path = tmp_path / "order_line.parquet"
+    spark.range(20_000).select(F.col("id").alias("order_item_id"), F.xxhash64("id").alias("product_id")).write.parquet(str(path))
+    size = stored_bytes(spark, str(tmp_path))
+    assert size == sum(f.stat().st_size for f in path.glob("*.parquet"))
+    monkeypatch.setattr("tendero.session.PART_BYTES", size // 40)
+    lines = Extracts(spark, str(tmp_path)).order_line
+    # No parts are joined, so that they can be counted.
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1b")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b")
+    parts = lines.repartitionByRange("product_id").select(F.spark_partition_id().alias("part")).distinct().count()
+    monkeypatch.undo()
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.minPartitionSize")
+    Extracts(spark, str(tmp_path))
+    assert 40 <= parts <= 41
+
+
+def test_a_folder_without_tables_has_no_size(spark, tmp_path):
+    assert stored_bytes(spark, str(tmp_path)) == 0
+
+
 def test_buckets_grow_in_number_and_not_in_size(spark):
     assert bucket_count(spark.range(5), spark.range(0)) == 8
     assert bucket_count(spark.range(5), spark.range(20 * BUCKET_ROWS + 1)) == 21
