@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from tendero.functions.periods import utc_month
 from tendero.plans.analytics import MONEY_SUM, line_revenue
-from tendero.plans.loads import merge_snapshots
+from tendero.plans.loads import merge_snapshots, snapshot_precedence
 from tendero.session import ensure_settings
 from tendero.sources.tables import ORDER_ITEM, ORDER_STATUSES, ORDERS, conform_table, read_or_empty
 
@@ -76,21 +76,35 @@ def current_revenue(spark: SparkSession, root: str) -> DataFrame:
     return _last_sums(spark, root).where("lines > 0").select(*GROUP, "lines", revenue)
 
 
+def _order_states(orders: DataFrame, batch: int) -> DataFrame:
+    """Each order's state ``now`` and the one it ``was`` in before ``batch``, null if it had none."""
+
+    def state(best: str) -> F.Column:
+        values = F.struct(utc_month(f"{best}.date").alias("month"), f"{best}.status", f"{best}.customer_id")
+        return F.when(F.col(best).isNotNull(), values).alias(best)
+
+    rows = orders.select("order_id", "batch", snapshot_precedence().alias("row"))
+    best = rows.groupBy("order_id").agg(F.max("row").alias("now"), F.max(F.when(F.col("batch") < batch, F.col("row"))).alias("was"))
+    return best.select("order_id", state("now"), state("was"))
+
+
+def _new_lines(lines: DataFrame, earlier: DataFrame) -> DataFrame:
+    """One row of each line that is not among the ``earlier`` ones."""
+    seen = earlier.where("order_item_id is not null").select("order_item_id", F.lit(True).alias("seen"))
+    rows = lines.withColumn("seen", F.lit(False)).unionByName(seen, allowMissingColumns=True)
+    values = [F.first(c).alias(c) for c in lines.columns if c != "order_item_id"]
+    return rows.groupBy("order_item_id").agg(*values, F.bool_or("seen").alias("seen")).where("not seen").select(*lines.columns)
+
+
 def _moved_lines(orders: DataFrame, lines: DataFrame, batch: int) -> DataFrame:
     """Each line that changes groups: with ``sign`` -1 where it leaves and 1 where it now belongs.
 
     ``orders`` are the rows of the orders that the batch touches, ``lines`` those of their blocks.
     """
-
-    def states(rows: DataFrame, name: str) -> DataFrame:
-        state = F.struct(utc_month("order_date").alias("month"), "status", "customer_id")
-        return merge_snapshots(rows).select("order_id", state.alias(name))
-
     # A line that is new was in no group before, whatever its order's state.
     was = F.when(F.col("batch") < batch, F.col("was"))
     return (
-        lines.join(states(orders, "now"), "order_id")
-        .join(states(orders.where(F.col("batch") < batch), "was"), "order_id", "left")
+        lines.join(_order_states(orders, batch), "order_id")
         .withColumn("was", was)
         .where(~F.col("was").eqNullSafe(F.col("now")))
         .withColumn("move", F.explode(F.array(F.struct(F.col("was").alias("state"), F.lit(-1).alias("sign")), F.struct(F.col("now").alias("state"), F.lit(1).alias("sign")))))
@@ -100,19 +114,17 @@ def _moved_lines(orders: DataFrame, lines: DataFrame, batch: int) -> DataFrame:
 
 
 def _sum_moves(moved: DataFrame, shopper: DataFrame, catalog: DataFrame) -> DataFrame:
-    """How much each group gains or loses. Lines are summed before customers and products are looked up."""
+    """How much each group gains or loses."""
     sums = [
         F.sum("sign").alias("lines"),
         F.sum(F.when(F.col("revenue").isNotNull(), F.col("sign")).otherwise(0)).alias("priced"),
         F.coalesce(F.sum(F.col("sign") * F.col("revenue")), F.lit(0)).cast(MONEY_SUM).alias("revenue"),
     ]
     return (
-        moved.groupBy("month", "status", "customer_id", "product_id")
-        .agg(*sums)
-        .join(shopper.select("customer_id", "city").distinct(), "customer_id", "left")
+        moved.join(shopper.select("customer_id", "city").distinct(), "customer_id", "left")
         .join(catalog.select("product_id", "category").distinct(), "product_id", "left")
         .groupBy(*GROUP)
-        .agg(*(F.sum(c).alias(c) for c in SUMS))
+        .agg(*sums)
         .where("lines != 0 or priced != 0 or revenue != 0")
     )
 
@@ -139,18 +151,17 @@ def add_revenue_batch(
     known = conform_table(orders, ORDERS).where(F.col("status").isin(*ORDER_STATUSES) & F.col("order_id").isNotNull())
     _write(merge_snapshots(known).select(*ORDERS.names, block), f"{root}/orders", batch, "block")
 
-    given = conform_table(order_line, ORDER_ITEM).where("order_id is not null").dropDuplicates(["order_item_id"])
-    given = given.select("*", block)
-    earlier = stored_lines(spark, root).where(F.col("batch") < batch).select("block", "order_id", "order_item_id")
-    _write(given.join(earlier, ["block", "order_id", "order_item_id"], "left_anti").select(*given.columns), f"{root}/lines", batch, "block")
+    given = conform_table(order_line, ORDER_ITEM).where("order_id is not null")
+    _write(_new_lines(given, stored_lines(spark, root).where(F.col("batch") < batch)).select("*", block), f"{root}/lines", batch, "block")
 
     all_orders, all_lines = (t.where(F.col("batch") <= batch) for t in (stored_orders(spark, root), stored_lines(spark, root)))
     touched = all_orders.select("block", "order_id", "batch").union(all_lines.select("block", "order_id", "batch"))
-    touched = touched.where(F.col("batch") == batch).select("block", "order_id").distinct()
+    touched = touched.where(F.col("batch") == batch)
     # A list of folders, from which the scans below skip all others.
     blocks = [r.block for r in touched.select("block").distinct().collect()]
     in_blocks = F.col("block").isin(blocks) if blocks else F.lit(False)
-    moved = _moved_lines(all_orders.where(in_blocks).join(touched, ["block", "order_id"], "left_semi"), all_lines.where(in_blocks), batch)
+    # Joined by order alone, so that orders stay where they are when their rows are merged and their lines looked up.
+    moved = _moved_lines(all_orders.where(in_blocks).join(touched, "order_id", "left_semi"), all_lines.where(in_blocks), batch)
 
     gained = _sum_moves(moved, shopper, catalog).withColumn("moved", F.lit(True))
     sums = _last_sums(spark, root, batch).withColumn("moved", F.lit(False)).unionByName(gained).groupBy(*GROUP)

@@ -1,9 +1,11 @@
 import datetime as dt
 import random
+import re
 
 from pyspark.sql import functions as F
 
 from shop_helpers import assert_same_rows, rows_of_spark
+from tendero.plans import revenue
 from tendero.plans.revenue import add_revenue_batch, current_revenue, stored_lines, stored_orders
 from tendero.session import work_dir
 from tendero.sources.tables import ORDER_ITEM, ORDERS, Extracts
@@ -71,3 +73,24 @@ def test_small_batches_equal_one_large_one(spark, folder):
     merged = [t(spark, roots[1]).select(*spec.names) for t, spec in ((stored_orders, ORDERS), (stored_lines, ORDER_ITEM))]
     add_revenue_batch(*merged, x.shopper, x.catalog_product, roots[2], 0)
     assert_same_rows(rows_of_spark(current_revenue(spark, roots[2])), rows_of_spark(whole))
+
+
+def test_a_batch_moves_few_rows_between_tasks(spark, small, monkeypatch):
+    """Orders, the ids of those touched, and lines are shuffled once each to find the lines that move."""
+    plans, write = [], revenue._write
+
+    def planned(rows, path, *how):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        plans.append((path.rsplit("/", 1)[1], len(re.findall(r"Exchange hashpartitioning\([^)]*order_", plan))))
+        write(rows, path, *how)
+
+    x, root = Extracts(spark, small), work_dir(spark, "revenue_test")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    monkeypatch.setattr(revenue, "_write", planned)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for batch in range(2):
+            add_revenue_batch(x.purchase_order, x.order_line, x.shopper, x.catalog_product, root, batch)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plans[3:] == [("orders", 1), ("lines", 1), ("revenue", 3)]
