@@ -16,7 +16,8 @@ import statistics
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tendero.plans import analytics as A
@@ -71,15 +72,27 @@ def force(df: DataFrame) -> None:
     df.write.format("noop").mode("overwrite").save()
 
 
-def time_form(df_builder: Callable[[], DataFrame], repeats: int = 3) -> float:
-    """Median wall time of ``repeats`` warm runs (after one unmeasured warm-up)."""
-    force(df_builder())
+def count_and_force(df: DataFrame) -> int:
+    """The number of rows of ``df``, counted while every row and column is computed."""
+    seen = Observation()
+    force(df.observe(seen, F.count(F.lit(1)).alias("rows")))
+    return seen.get["rows"]
+
+
+def measure_form(df_builder: Callable[[], DataFrame], repeats: int = 3) -> tuple[int, float]:
+    """Row count, taken in an unmeasured warm-up, and median wall time of ``repeats`` warm runs."""
+    rows = count_and_force(df_builder())
     times = []
     for _ in range(repeats):
         t0 = time.perf_counter()
         force(df_builder())
         times.append(time.perf_counter() - t0)
-    return statistics.median(times)
+    return rows, statistics.median(times)
+
+
+def time_form(df_builder: Callable[[], DataFrame], repeats: int = 3) -> float:
+    """Median wall time of ``repeats`` warm runs (after one unmeasured warm-up)."""
+    return measure_form(df_builder, repeats)[1]
 
 
 def run_suite(spark: SparkSession, folder: str, results: str | None = None, repeats: int = 3) -> DataFrame:
@@ -87,9 +100,7 @@ def run_suite(spark: SparkSession, folder: str, results: str | None = None, repe
     x = Extracts(spark, folder)
     records = []
     for query, form, build in query_forms():
-        df = build(x)
-        rows = df.count()
-        seconds = time_form(lambda: build(x), repeats)
+        rows, seconds = measure_form(lambda: build(x), repeats)
         records.append({"query": query, "form": form, "rows": rows, "median_seconds": seconds})
     report = {
         "when": dt.datetime.now(dt.timezone.utc).isoformat(),

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tendero.functions.periods import month_days, utc_day
+from tendero.functions.periods import month_days, month_label, utc_day
 from tendero.plans.analytics import ORDER_COLUMNS, revenue_per_status, top_cities_from_copies
 from tendero.session import ensure_settings, work_dir
 from tendero.sources.tables import DATED_ORDER_ITEM, DATED_ORDERS, NARROW_MONEY, Extracts
@@ -115,9 +115,7 @@ def period_of(date_col: Column, ranges: tuple[DateRange, ...] | None) -> Column:
     Without ranges, every calendar month is its own range named ``YYYY_MM``.
     """
     if ranges is None:
-        return F.when(date_col.isNull(), F.lit(DEFAULT_PERIOD)).otherwise(
-            F.format_string("%04d_%02d", F.year(date_col), F.month(date_col))
-        )
+        return F.when(date_col.isNull(), F.lit(DEFAULT_PERIOD)).otherwise(month_label(date_col, "_"))
     expr = None
     for r in ranges:
         cond = (date_col >= F.lit(r.start)) & (date_col < F.lit(r.end))
